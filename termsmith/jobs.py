@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsmith.config import PARSED_COLUMNS, PARSED_TRAIT_COLUMNS
-from termsmith.operators import parse, resolve
+from termsmith.operators import parse, reports, resolve
 from termsmith.plans.build import MappingBuild
 from termsmith.sources.tables import Tables
 
@@ -104,3 +104,143 @@ def observed_expansions(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged mappings of every configured source: one row per mapping key."""
     return _build(spark, data_dir).mappings
+
+
+# ---------------------------------------------------------------------------
+# reports over mappings
+
+
+def label_term_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels one mapping set maps to several different terms."""
+    return reports.label_term_conflicts(_build(spark, data_dir).mappings)
+
+
+def cross_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels mapped by several sets, and whether those sets agree on the term."""
+    return reports.cross_source_agreement(_build(spark, data_dir).mappings)
+
+
+def near_duplicate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels differing only in case, spacing or punctuation, grouped by their folded form."""
+    return reports.near_duplicate_labels(_build(spark, data_dir).mappings)
+
+
+def top_terms_by_label_count(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k terms with the most distinct labels across all sets."""
+    return reports.top_terms_by_label_count(_build(spark, data_dir).mappings, k)
+
+
+def author_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per curator and standard set: mappings credited and the earliest ISO date."""
+    return reports.author_contributions(_build(spark, data_dir).standard_mappings)
+
+
+def curation_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per standard set and month, mappings first curated then; undated and raw apart."""
+    return reports.curation_timeline(_build(spark, data_dir).standard_mappings)
+
+
+def date_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapes of raw dates per source and whether they parse by its date format."""
+    b = _build(spark, data_dir)
+    return reports.date_shape_profile(b.curations, parse.date_formats(b.specs))
+
+
+def category_prefix_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subject categories against CURIE prefixes over the standard sets."""
+    return reports.category_prefix_matrix(_build(spark, data_dir).standard_mappings)
+
+
+def duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: raw rows, exact repeats and re-fetched copies."""
+    return reports.duplicate_raw_rows(Tables(spark, data_dir).curations)
+
+
+def term_label_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms of a custom-layout set that carry several different object labels."""
+    return reports.term_label_disagreements(_build(spark, data_dir).custom_mappings)
+
+
+def multi_tag_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: how often a kept row carries several term URIs, and at most how many."""
+    b = _build(spark, data_dir)
+    kept = parse.kept_annotation_rows(b.curations).select("source", "semantic_tag")
+    traits = parse.kept_trait_rows(b.tables.trait_rows, b.layouts)
+    if traits is not None:
+        kept = kept.unionByName(traits.select("source", "semantic_tag"))
+    return reports.multi_tag_annotations(kept)
+
+
+def study_annotation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and study: rows, labels, terms, unresolved rows and bioentities."""
+    b = _build(spark, data_dir)
+    return reports.study_annotation_counts(b.annotations, b.uri_dictionary)
+
+
+def overlong_labels(spark: SparkSession, data_dir: str, max_length: int = 255) -> DataFrame:
+    """Mapped labels longer than max_length code points."""
+    return reports.overlong_labels(_build(spark, data_dir).mappings, max_length)
+
+
+def label_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mappings filed under several subject categories within one standard set."""
+    return reports.label_category_conflicts(_build(spark, data_dir).standard_mappings)
+
+
+def consolidated_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sets combined: one row per label and term with sets, curators and first date."""
+    return reports.consolidated_mappings(_build(spark, data_dir).mappings)
+
+
+def set_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlap of every pair of sets in label-to-term pairs."""
+    return reports.set_overlap_pairs(_build(spark, data_dir).mappings)
+
+
+def recover_unresolved_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms that labels lost to unresolved URIs map to in any built set."""
+    b = _build(spark, data_dir)
+    return reports.recover_unresolved_labels(b.unresolved, b.mappings)
+
+
+def mapping_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per standard mapping: first download it appeared in and its supporting rows."""
+    b = _build(spark, data_dir)
+    names = [s.name for s in b.standard_specs]
+    parsed = parse.parse_annotations(b.curations, b.specs, keep=("fetched_at",)).where(F.col("source").isin(names))
+    return reports.mapping_first_seen(resolve.attach_object_ids(parsed, b.uri_dictionary))
+
+
+def mapping_set_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per set: size, distinct labels, terms and curators, missing authors or dates, date range."""
+    return reports.mapping_set_stats(_build(spark, data_dir).mappings)
+
+
+def review_sample(spark: SparkSession, data_dir: str, n: int = 100, k: int = 0) -> DataFrame:
+    """The mappings whose hash bucket modulo n equals k: a reproducible review sample."""
+    return reports.review_sample(_build(spark, data_dir).mappings, n, k)
+
+
+def mapping_evidence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per standard mapping: supporting rows, studies, bioentities, curators and URIs."""
+    return reports.mapping_evidence_counts(_build(spark, data_dir).resolved_annotations)
+
+
+def hash_bucket(spark: SparkSession, data_dir: str, n: int = 16) -> DataFrame:
+    """Each mapping's stable shard bucket from its label and object id."""
+    return reports.hash_buckets(_build(spark, data_dir).mappings, n)
+
+
+def prefix_usage_by_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per set and CURIE prefix: mappings, distinct labels and share of the set."""
+    return reports.prefix_usage_by_set(_build(spark, data_dir).mappings)
+
+
+def unresolved_uri_stems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unresolved URIs grouped by stem, to see which registry entries would help most."""
+    return reports.unresolved_uri_stems(_build(spark, data_dir).unresolved)
+
+
+def uri_form_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Object ids reached from more than one URI form."""
+    return reports.uri_form_variants(_build(spark, data_dir).uri_dictionary)

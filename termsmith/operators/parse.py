@@ -116,9 +116,13 @@ def normalize_date_column(df: DataFrame, specs: list[SourceSpec], column: str =
     return df.withColumn(column, expr.otherwise(F.col(column)))
 
 
-def parse_annotations(curations: DataFrame, specs: list[SourceSpec]) -> DataFrame:
-    """Standard-layout rows -> one clean row per annotation and term URI."""
+def parse_annotations(curations: DataFrame, specs: list[SourceSpec], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Standard-layout rows -> one clean row per annotation and term URI.
+
+    ``keep`` names input columns carried through unchanged (e.g. fetched_at).
+    """
     projected = curations.select(
+        *[F.col(c) for c in keep],
         F.col("source"),
         clean_cell("PROPERTY_VALUE").alias("subject_label"),
         clean_cell("PROPERTY_TYPE").alias("subject_category"),
@@ -130,7 +134,7 @@ def parse_annotations(curations: DataFrame, specs: list[SourceSpec]) -> DataFram
     ).where((F.col("subject_label") != "") & (F.col("semantic_tag") != ""))
     decoded = decode_columns(projected, ["subject_label"])
     dated = normalize_date_column(decoded, specs)
-    return explode_tag_column(dated).select(PARSED_COLUMNS)
+    return explode_tag_column(dated).select(PARSED_COLUMNS + list(keep))
 
 
 def kept_annotation_rows(curations: DataFrame) -> DataFrame:
