@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsmith.config import PARSED_COLUMNS, PARSED_TRAIT_COLUMNS
+from termsmith.config import DEFAULT_SET_BASE, PARSED_COLUMNS, PARSED_TRAIT_COLUMNS
 from termsmith.operators import parse, reports, resolve
+from termsmith.plans import publish, release
 from termsmith.plans.build import MappingBuild
+from termsmith.session import scratch_path
 from termsmith.sources.tables import Tables
 
 
@@ -244,3 +246,145 @@ def unresolved_uri_stems(spark: SparkSession, data_dir: str) -> DataFrame:
 def uri_form_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Object ids reached from more than one URI form."""
     return reports.uri_form_variants(_build(spark, data_dir).uri_dictionary)
+
+
+# ---------------------------------------------------------------------------
+# publishing
+
+
+def _first_source(b: MappingBuild, split: bool) -> str:
+    for s in b.specs:
+        if bool(s.split) == split and s.name not in b.failed_sources:
+            return s.name
+    raise ValueError(f"no configured source with split={split}")
+
+
+def _output_root(spark: SparkSession, out_root: str | None) -> str:
+    return out_root or scratch_path(spark, "release")
+
+
+def build_source_mapping_set(
+    spark: SparkSession, data_dir: str, source: str | None = None, base: str = DEFAULT_SET_BASE, out_root: str | None = None
+) -> DataFrame:
+    """Build one unsplit source's set: sorted rows written as SOURCE.sssom.tsv with its header."""
+    b = _build(spark, data_dir)
+    source = source or _first_source(b, split=False)
+    rel = release.build_release(b, f"{_output_root(spark, out_root)}/mappings", base, sources=[source])
+    return rel.rows
+
+
+def build_sharded_mapping_set(
+    spark: SparkSession, data_dir: str, source: str | None = None, base: str = DEFAULT_SET_BASE, out_root: str | None = None
+) -> DataFrame:
+    """Build a split source's set as hash-bucketed shard files, each with its own header."""
+    b = _build(spark, data_dir)
+    source = source or _first_source(b, split=True)
+    rel = release.build_release(b, f"{_output_root(spark, out_root)}/mappings", base, sources=[source])
+    return rel.rows
+
+
+def build_all_mapping_sets(
+    spark: SparkSession,
+    data_dir: str,
+    base: str = DEFAULT_SET_BASE,
+    out_root: str | None = None,
+    registry_fields: dict[str, str] | None = None,
+) -> DataFrame:
+    """Daily rebuild: every source's files, a status table, then the registry manifest."""
+    b = _build(spark, data_dir)
+    return _release_all(b, base, _output_root(spark, out_root), registry_fields, release.input_counts(b))
+
+
+def _release_all(b: MappingBuild, base, root, registry_fields, counts, standard_presence=None) -> DataFrame:
+    spark = b.spark
+    rel = release.build_release(b, f"{root}/mappings", base, standard_presence=standard_presence)
+    status = release.run_status(b, rel, counts)
+    status.orderBy("source_pos").drop("source_pos").coalesce(1).write.mode("overwrite").parquet(f"{root}/status")
+    listing = b.tables.output_listing.select("path")
+    written = spark.createDataFrame([(f"mappings/{f}",) for f in rel.files], "path string")
+    on_disk = listing.unionByName(written).distinct()
+    refs = publish.manifest_references(on_disk, b.specs, base)
+    fields = registry_fields or publish.default_registry_fields(base)
+    ordered = [r.asDict() for r in refs.orderBy("position").collect()]
+    publish.write_small_text(spark, f"{root}/mappings.yml", publish.manifest_text(fields, ordered))
+    return rel.rows
+
+
+def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of a full build per configured source: status, parsed rows, mappings, files."""
+    b = _build(spark, data_dir)
+    rel = release.build_release(b, None)
+    return release.run_status(b, rel, release.input_counts(b)).drop("source_pos")
+
+
+def publish_registry_manifest(spark: SparkSession, data_dir: str, base: str = DEFAULT_SET_BASE) -> DataFrame:
+    """The set references of the files listed in the output folder, per configured source."""
+    t = Tables(spark, data_dir)
+    return publish.manifest_references(t.output_listing.select("path"), t.specs, base)
+
+
+def curie_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each output file's prefix map: prefixes its rows use, with their URI expansion."""
+    b = _build(spark, data_dir)
+    rel = release.build_release(b, None)
+    return publish.curie_maps(rel.rows, b.observed_expansions, b.tables.prefixes)
+
+
+def render_set_headers(spark: SparkSession, data_dir: str, base: str = DEFAULT_SET_BASE) -> DataFrame:
+    """The commented YAML metadata lines at the top of every mapping set file."""
+    b = _build(spark, data_dir)
+    rel = release.build_release(b, None)
+    return release.header_lines(b, rel.rows, rel.layouts, base).select(
+        "file", F.col("line_no").cast("int").alias("line_no"), "line"
+    )
+
+
+def render_tsv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tab-separated body lines of every mapping set file, in file order."""
+    b = _build(spark, data_dir)
+    rel = release.build_release(b, None)
+    return publish.body_lines(rel.rows, rel.layouts)
+
+
+def expand_object_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's distinct object ids expanded back to URIs with the file's own prefix map."""
+    b = _build(spark, data_dir)
+    rel = release.build_release(b, None)
+    cmap = publish.curie_maps(rel.rows, b.observed_expansions, b.tables.prefixes).where(F.col("expansion").isNotNull())
+    ids = rel.rows.select("file", "object_id").distinct().withColumn("prefix", reports.curie_prefix_of(F.col("object_id")))
+    j = ids.join(cmap.select("file", "prefix", "expansion"), ["file", "prefix"], "left")
+    uri = F.when(
+        F.col("expansion").isNotNull(),
+        F.concat(F.col("expansion"), F.expr("substring(object_id, length(prefix) + 2)")),
+    )
+    return j.select("file", "object_id", uri.alias("object_uri"))
+
+
+def shard_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of each split source's mappings over its shard numbers, empty shards included."""
+    b = _build(spark, data_dir)
+    split = [s for s in b.specs if s.split and s.name not in b.failed_sources]
+    grid = spark.createDataFrame([(s.name, s.shard_count) for s in split], "mapping_set string, n int").select(
+        "mapping_set", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("shard")
+    )
+    rel = release.build_release(b, None, sources=[s.name for s in split])
+    shard_no = F.regexp_extract("file", r"-([0-9]+)\.sssom\.tsv$", 1).cast("int")
+    per = rel.rows.groupBy("mapping_set", "file").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("shard", shard_no)
+    totals = per.groupBy("mapping_set").agg(F.sum("n_rows").alias("_total"))
+    j = grid.join(per, ["mapping_set", "shard"], "left").join(totals, "mapping_set", "left")
+    n = F.coalesce(F.col("n_rows"), F.lit(0))
+    return j.select(
+        "mapping_set",
+        F.col("shard").cast("int"),
+        "file",
+        n.cast("long").alias("n_rows"),
+        F.when(F.col("_total") > 0, n / F.col("_total")).otherwise(F.lit(0.0)).alias("share"),
+    )
+
+
+def stale_output_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set files already in the output folder that today's build does not rewrite, with the reason."""
+    b = _build(spark, data_dir)
+    rel = release.build_release(b, None)
+    written = rel.rows.select("mapping_set", "file").distinct()
+    return publish.stale_files(b.tables.output_listing.select("path"), written, b.specs)
