@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from termsmith.config import DEFAULT_SET_BASE, PARSED_COLUMNS, PARSED_TRAIT_COLUMNS
 from termsmith.operators import parse, reports, resolve
-from termsmith.plans import publish, release
+from termsmith.plans import publish, raw_build, release
 from termsmith.plans.build import MappingBuild
 from termsmith.session import scratch_path
+from termsmith.sources import raw_files
 from termsmith.sources.tables import Tables
 
 
@@ -46,7 +47,7 @@ def decode_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionary of distinct labels and term labels with '&' -> their HTML-decoded form."""
     b = _build(spark, data_dir)
     labels = parse.kept_annotation_rows(b.curations).select(F.col("subject_label").alias("value"))
-    kept = parse.kept_trait_rows(b.tables.trait_rows, b.layouts)
+    kept = parse.kept_trait_rows(b.trait_rows, b.layouts)
     if kept is not None:
         labels = labels.unionByName(kept.select(F.col("subject_label").alias("value")))
         labels = labels.unionByName(kept.select(F.col("object_label").alias("value")))
@@ -63,7 +64,7 @@ def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trimmed tag cells split into their term URIs with 1-based positions."""
     b = _build(spark, data_dir)
     tags = parse.kept_annotation_rows(b.curations).select(F.col("semantic_tag").alias("tag"))
-    kept = parse.kept_trait_rows(b.tables.trait_rows, b.layouts)
+    kept = parse.kept_trait_rows(b.trait_rows, b.layouts)
     if kept is not None:
         tags = tags.unionByName(kept.select(F.col("semantic_tag").alias("tag")))
     return parse.explode_tags(tags.distinct())
@@ -167,7 +168,7 @@ def multi_tag_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: how often a kept row carries several term URIs, and at most how many."""
     b = _build(spark, data_dir)
     kept = parse.kept_annotation_rows(b.curations).select("source", "semantic_tag")
-    traits = parse.kept_trait_rows(b.tables.trait_rows, b.layouts)
+    traits = parse.kept_trait_rows(b.trait_rows, b.layouts)
     if traits is not None:
         kept = kept.unionByName(traits.select("source", "semantic_tag"))
     return reports.multi_tag_annotations(kept)
@@ -388,3 +389,73 @@ def stale_output_files(spark: SparkSession, data_dir: str) -> DataFrame:
     rel = release.build_release(b, None)
     written = rel.rows.select("mapping_set", "file").distinct()
     return publish.stale_files(b.tables.output_listing.select("path"), written, b.specs)
+
+
+# ---------------------------------------------------------------------------
+# downloaded files
+
+
+def sniff_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per downloaded file: TAB when its first line holds a tab, else comma."""
+    lines = raw_files.file_lines(Tables(spark, data_dir).raw_lines)
+    return raw_files.sniff_delimiters(lines)
+
+
+def scan_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every downloaded file as delimited text: one row per data row and header column."""
+    lines = raw_files.file_lines(Tables(spark, data_dir).raw_lines)
+    return raw_files.scan_cells(raw_files.data_rows(lines))
+
+
+def scan_ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data rows whose cell count differs from the header, with the cells dropped."""
+    lines = raw_files.file_lines(Tables(spark, data_dir).raw_lines)
+    return raw_files.ragged_rows(raw_files.data_rows(lines))
+
+
+def scan_lossy_utf8(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data rows that are not valid UTF-8, decoded with replacement characters."""
+    lines = raw_files.file_lines(Tables(spark, data_dir).raw_lines)
+    return raw_files.lossy_rows(raw_files.data_rows(lines))
+
+
+def scan_mixed_newlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per downloaded file: line endings by kind, lines and non-empty data rows."""
+    raw = Tables(spark, data_dir).raw_lines
+    lines = raw_files.file_lines(raw)
+    per_file = lines.groupBy(*raw_files.FILE_KEY).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if((F.col("line_id") > 0) & (F.col("text") != "")).alias("n_data_rows"),
+    )
+    ends = raw_files.line_end_counts(raw)
+    return ends.join(per_file, raw_files.FILE_KEY, "full").select(
+        *raw_files.FILE_KEY,
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_lf", "n_crlf", "n_cr", "n_lines", "n_data_rows")],
+    )
+
+
+def locate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each configured source matched to its downloaded file by the file name in its URL."""
+    return raw_build.locate_sources(Tables(spark, data_dir))
+
+
+def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and download: is the file there, its delimiter, and its header's columns."""
+    t = Tables(spark, data_dir)
+    headers = raw_files.file_headers(raw_files.file_lines(t.raw_lines))
+    return raw_build.validate_sources(t, headers)
+
+
+def build_from_raw_files(
+    spark: SparkSession,
+    data_dir: str,
+    base: str = DEFAULT_SET_BASE,
+    out_root: str | None = None,
+    registry_fields: dict[str, str] | None = None,
+) -> DataFrame:
+    """The full build from the downloaded files: locate, sniff, scan, parse, publish."""
+    inputs = raw_build.RawInputs(Tables(spark, data_dir))
+    b = inputs.build()
+    return _release_all(
+        b, base, _output_root(spark, out_root), registry_fields, inputs.input_counts(), standard_presence=inputs.presence
+    )

@@ -16,11 +16,12 @@ from termsmith.config import MAPPING_COLUMNS, MAPPING_JUSTIFICATION, PREDICATE_I
 
 
 def merged_authors(c: Column) -> Column:
-    return F.array_join(F.array_sort(F.collect_set(F.nullif(c, F.lit("")))), ";")
+    """Null only when the group has no author column at all (every value null)."""
+    return F.when(F.count(c) > 0, F.array_join(F.array_sort(F.collect_set(F.nullif(c, F.lit("")))), ";"))
 
 
 def earliest_date(c: Column) -> Column:
-    return F.coalesce(F.min(F.nullif(c, F.lit(""))), F.lit(""))
+    return F.when(F.count(c) > 0, F.coalesce(F.min(F.nullif(c, F.lit(""))), F.lit("")))
 
 
 def with_constants(df: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from termsmith.config import (
     raw_column_name,
 )
 from termsmith.functions.dates import iso_or_raw, parse_date, per_source
-from termsmith.functions.text import WHITE_SPACE, clean_cell, html_unescape
+from termsmith.functions.text import WHITE_SPACE, clean_cell, html_unescape, unicode_trim
 
 
 # ---------------------------------------------------------------------------
@@ -116,21 +116,26 @@ def normalize_date_column(df: DataFrame, specs: list[SourceSpec], column: str =
     return df.withColumn(column, expr.otherwise(F.col(column)))
 
 
-def parse_annotations(curations: DataFrame, specs: list[SourceSpec], keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_annotations(
+    curations: DataFrame, specs: list[SourceSpec], keep: tuple[str, ...] = (), absent_as_null: bool = False
+) -> DataFrame:
     """Standard-layout rows -> one clean row per annotation and term URI.
 
     ``keep`` names input columns carried through unchanged (e.g. fetched_at).
+    With ``absent_as_null`` a null optional cell means the file had no such
+    column and stays null; otherwise every null is a missing cell and becomes ''.
     """
+    optional = (lambda c: unicode_trim(c)) if absent_as_null else clean_cell
     projected = curations.select(
         *[F.col(c) for c in keep],
         F.col("source"),
         clean_cell("PROPERTY_VALUE").alias("subject_label"),
-        clean_cell("PROPERTY_TYPE").alias("subject_category"),
+        optional("PROPERTY_TYPE").alias("subject_category"),
         clean_cell("SEMANTIC_TAG").alias("semantic_tag"),
-        clean_cell("STUDY").alias("study"),
-        clean_cell("BIOENTITY").alias("bioentity"),
-        clean_cell("ANNOTATOR").alias("author_label"),
-        clean_cell("ANNOTATION_DATE").alias("mapping_date"),
+        optional("STUDY").alias("study"),
+        optional("BIOENTITY").alias("bioentity"),
+        optional("ANNOTATOR").alias("author_label"),
+        optional("ANNOTATION_DATE").alias("mapping_date"),
     ).where((F.col("subject_label") != "") & (F.col("semantic_tag") != ""))
     decoded = decode_columns(projected, ["subject_label"])
     dated = normalize_date_column(decoded, specs)

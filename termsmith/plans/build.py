@@ -22,10 +22,23 @@ from termsmith.sources.tables import Tables
 class MappingBuild:
     """Shared plan pieces of one build over one set of input tables."""
 
-    def __init__(self, tables: Tables, curations: DataFrame | None = None):
+    def __init__(
+        self,
+        tables: Tables,
+        curations: DataFrame | None = None,
+        trait_rows: DataFrame | None = None,
+        failures: dict[str, str] | None = None,
+        absent_as_null: bool = False,
+    ):
+        """``curations``/``trait_rows`` replace the stored tables (e.g. rows scanned
+        from downloaded files); ``failures`` marks sources already known to fail;
+        ``absent_as_null`` keeps null optional cells null (column absent in the file)."""
         self.tables = tables
         self.spark = tables.spark
         self._curations = curations
+        self._trait_rows = trait_rows
+        self._failures = dict(failures or {})
+        self.absent_as_null = absent_as_null
 
     # -- configuration -----------------------------------------------------
 
@@ -37,13 +50,23 @@ class MappingBuild:
     def standard_specs(self) -> list[SourceSpec]:
         return [s for s in self.specs if not s.is_custom]
 
+    @property
+    def trait_rows(self) -> DataFrame:
+        return self._trait_rows if self._trait_rows is not None else self.tables.trait_rows
+
     @cached_property
     def layouts(self) -> list[parse.TraitLayout]:
-        return parse.trait_layouts(self.specs, self.tables.trait_rows.columns)
+        layouts = parse.trait_layouts(self.specs, self.trait_rows.columns)
+        return [
+            parse.TraitLayout(lay.spec, {}, self._failures[lay.spec.name]) if lay.spec.name in self._failures else lay
+            for lay in layouts
+        ]
 
     @cached_property
     def failed_sources(self) -> dict[str, str]:
-        return {lay.spec.name: lay.error for lay in self.layouts if lay.error}
+        failed = {lay.spec.name: lay.error for lay in self.layouts if lay.error}
+        failed.update(self._failures)
+        return failed
 
     # -- parsed rows -------------------------------------------------------
 
@@ -54,17 +77,17 @@ class MappingBuild:
     @cached_property
     def annotations(self) -> DataFrame:
         """parse_annotations rows of every standard source present in curations."""
-        return parse.parse_annotations(self.curations, self.specs)
+        return parse.parse_annotations(self.curations, self.specs, absent_as_null=self.absent_as_null)
 
     @cached_property
     def configured_annotations(self) -> DataFrame:
         """Parsed rows of configured standard sources only (what the build publishes)."""
-        names = [s.name for s in self.standard_specs]
+        names = [s.name for s in self.standard_specs if s.name not in self.failed_sources]
         return self.annotations.where(F.col("source").isin(names))
 
     @cached_property
     def traits(self) -> DataFrame:
-        return parse.parse_trait_mappings(self.tables.trait_rows, self.layouts)
+        return parse.parse_trait_mappings(self.trait_rows, self.layouts)
 
     @cached_property
     def parsed_tags(self) -> DataFrame:
