@@ -8,12 +8,14 @@ inside the session's shared checkpoint folder unless an output folder is given.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsmith.config import DEFAULT_SET_BASE, PARSED_COLUMNS, PARSED_TRAIT_COLUMNS
-from termsmith.operators import parse, reports, resolve
-from termsmith.plans import publish, raw_build, release
+from termsmith.operators import graph, parse, quarantine, reports, resolve, similarity, sketches, suggest
+from termsmith.plans import publish, raw_build, release, tables
 from termsmith.plans.build import MappingBuild
 from termsmith.session import scratch_path
 from termsmith.sources import raw_files
@@ -459,3 +461,75 @@ def build_from_raw_files(
     return _release_all(
         b, base, _output_root(spark, out_root), registry_fields, inputs.input_counts(), standard_presence=inputs.presence
     )
+
+
+# ---------------------------------------------------------------------------
+# graph, similarity, sketches, suggestions
+
+
+def label_term_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of labels and terms linked through mappings of all sets."""
+    return graph.components(_build(spark, data_dir).mappings)
+
+
+def similar_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of labels of one set that are a single character edit apart."""
+    return similarity.one_edit_pairs(_build(spark, data_dir).mappings)
+
+
+def approx_distinct_labels_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, a one-pass estimate of its distinct raw labels, and its exact row count."""
+    return sketches.distinct_labels_per_source(Tables(spark, data_dir).curations)
+
+
+def approx_top_labels(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k most frequent raw labels across sources, from mergeable one-pass summaries."""
+    return sketches.top_labels(sketches.raw_labels(Tables(spark, data_dir).curations), k)
+
+
+def suggest_term_for_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms suggested for held-out labels (hash bucket 0 of 10) by a model of the other buckets."""
+    return suggest.suggest_for_held_out(_build(spark, data_dir).standard_mappings)
+
+
+# ---------------------------------------------------------------------------
+# side tables and the published table
+
+
+def quarantine_rejected_rows(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Input rows that yield no mapping, with the reason, written to a side table."""
+    b = _build(spark, data_dir)
+    names = [s.name for s in b.standard_specs if s.name not in b.failed_sources]
+    rows = quarantine.raw_label_tag_rows(b.curations, names, b.trait_rows, b.layouts)
+    rejected = quarantine.rejected_rows(rows, b.uri_dictionary)
+    path = out_path or scratch_path(spark, "quarantine")
+    rejected.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def publish_mapping_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """The set-partitioned mapping table after replacing only the sets built today."""
+    b = _build(spark, data_dir)
+    rel = release.build_release(b, None)
+    status = release.run_status(b, rel, release.input_counts(b))
+    built = [r["source"] for r in status.where(F.col("status") == "built").select("source").collect()]
+    path = table_path or scratch_path(spark, "mapping_table")
+    return tables.publish_partitions(b.mappings, built, path, initial=b.tables.published_mappings)
+
+
+def upsert_published_mappings(
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, out_path: str | None = None
+) -> DataFrame:
+    """The published table after merging today's mappings into it, written as a new table."""
+    b = _build(spark, data_dir)
+    when = run_time or datetime.now(timezone.utc).replace(microsecond=0)
+    merged = tables.upsert(b.tables.published_mappings, b.mappings, F.lit(when))
+    path = out_path or scratch_path(spark, "published")
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def diff_published_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Added, removed and changed mappings of today's build against the published table."""
+    b = _build(spark, data_dir)
+    return tables.diff(b.tables.published_mappings, b.mappings)
