@@ -20,6 +20,7 @@ from termsmith.plans.build import MappingBuild
 from termsmith.session import scratch_path
 from termsmith.sources import raw_files
 from termsmith.sources.tables import Tables
+from termsmith.streaming import incremental
 
 
 def _build(spark: SparkSession, data_dir: str) -> MappingBuild:
@@ -529,6 +530,46 @@ def upsert_published_mappings(
     return spark.read.parquet(path)
 
 
+def _stream_paths(spark: SparkSession, name: str, root: str | None) -> incremental.StreamPaths:
+    root = root or scratch_path(spark, name)
+    return incremental.StreamPaths(checkpoint=f"{root}/checkpoint", log=f"{root}/log")
+
+
+def _drain(query) -> None:
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def incremental_mapping_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The merged mapping table kept current from curations read as a stream (checkpointed)."""
+    paths = _stream_paths(spark, "incremental", root)
+    _drain(incremental.start_incremental_build(spark, data_dir, paths))
+    return incremental.merged_from_log(spark, data_dir, paths.log)
+
+
+def stream_unresolved_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Running per-source counts of parsed rows whose URI does not resolve, from a stream."""
+    paths = _stream_paths(spark, "unresolved", root)
+    _drain(incremental.start_unresolved_counts(spark, data_dir, paths))
+    return incremental.unresolved_from_log(spark, paths.log)
+
+
+def stream_daily_curation_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per source and UTC download day: rows and distinct labels, from a stateful stream."""
+    paths = _stream_paths(spark, "daily", root)
+    _drain(incremental.start_daily_counts(spark, data_dir, paths))
+    return incremental.daily_from_log(spark, paths.log)
+
+
+def stream_raw_file_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Parsed annotation rows of every configured file, from raw lines ingested as a stream."""
+    paths = _stream_paths(spark, "raw_ingest", root)
+    _drain(incremental.start_raw_ingest(spark, data_dir, paths))
+    return incremental.parsed_from_raw_log(spark, data_dir, paths.log)
+
+
 def diff_published_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Added, removed and changed mappings of today's build against the published table."""
     b = _build(spark, data_dir)

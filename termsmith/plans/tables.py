@@ -20,7 +20,7 @@ from termsmith.config import MAPPING_COLUMNS, MAPPING_KEY
 from termsmith.operators.merge import split_authors
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -37,7 +37,7 @@ def publish_partitions(
     """
     spark = today.sparkSession
     writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if not _exists(spark, table_path) and initial is not None:
+    if not path_exists(spark, table_path) and initial is not None:
         initial.select(MAPPING_COLUMNS).write.partitionBy("mapping_set").parquet(table_path)
     rows = today.where(F.col("mapping_set").isin(built_sets)).select(MAPPING_COLUMNS)
     rows.repartition("mapping_set").write.options(**writer_opts).mode("overwrite").partitionBy("mapping_set").parquet(
