@@ -17,27 +17,67 @@ really are pairwise one edit apart, so the join output is bounded by the answer.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-_DELETION_HASHES = (
-    "transform(sequence(1, char_length(subject_label)), "
-    "i -> xxhash64(concat(substring(subject_label, 1, i - 1), substring(subject_label, i + 1))))"
-)
+from termsmith.session import durable
+
+# Polynomial string hashing modulo the Mersenne prime 2^61 - 1.
+_MOD = (1 << 61) - 1
+_BASE = 1_000_003
+
+
+def _hashes(text: str) -> tuple[int, list[int]]:
+    """Hash of ``text`` and of each one-code-point deletion, in O(len) time.
+
+    With prefix hashes P and suffix hashes S, deleting position i gives
+    P[i] * BASE^(n-1-i) + S[i+1].
+    """
+    codes = [ord(c) for c in text]
+    n = len(codes)
+    prefix = [0] * (n + 1)
+    for i, c in enumerate(codes):
+        prefix[i + 1] = (prefix[i] * _BASE + c) % _MOD
+    suffix = [0] * (n + 1)
+    power = 1
+    for i in range(n - 1, -1, -1):
+        suffix[i] = (codes[i] * power + suffix[i + 1]) % _MOD
+        power = power * _BASE % _MOD
+    powers = [1] * (n + 1)
+    for i in range(1, n + 1):
+        powers[i] = powers[i - 1] * _BASE % _MOD
+    dels = [(prefix[i] * powers[n - 1 - i] + suffix[i + 1]) % _MOD for i in range(n)]
+    return prefix[n], dels
+
+
+_HASHES_TYPE = StructType([StructField("full", LongType()), StructField("dels", ArrayType(LongType()))])
+
+
+@pandas_udf(_HASHES_TYPE)
+def label_hashes(labels: pd.Series) -> pd.DataFrame:
+    pairs = [_hashes(t) for t in labels]
+    return pd.DataFrame({"full": [p[0] for p in pairs], "dels": [p[1] for p in pairs]})
 
 
 def _labels(mappings: DataFrame) -> DataFrame:
-    """(mapping_set, subject_label, lh, n): distinct labels with a text hash and length."""
+    """(mapping_set, subject_label, lh, n, dels): distinct labels with their hashes."""
     labels = mappings.select("mapping_set", "subject_label").distinct()
-    return labels.select(
-        "mapping_set", "subject_label", F.xxhash64("subject_label").alias("lh"), F.char_length("subject_label").alias("n")
+    hashed = labels.select("mapping_set", "subject_label", label_hashes("subject_label").alias("hs"))
+    return durable(hashed).select(
+        "mapping_set",
+        "subject_label",
+        F.col("hs.full").alias("lh"),
+        F.char_length("subject_label").alias("n"),
+        F.col("hs.dels").alias("dels"),
     )
 
 
 def _deletions(labels: DataFrame) -> DataFrame:
     """(mapping_set, lh, n, pos, h): a hash per one-code-point deletion of each label."""
-    hashes = F.when(F.col("n") > 0, F.expr(_DELETION_HASHES)).otherwise(F.array().cast("array<bigint>"))
-    return labels.select("mapping_set", "lh", "n", F.posexplode(hashes).alias("pos", "h"))
+    return labels.select("mapping_set", "lh", "n", F.posexplode("dels").alias("pos", "h"))
 
 
 def one_edit_pairs(mappings: DataFrame) -> DataFrame:

@@ -91,10 +91,18 @@ class MappingBuild:
 
     @cached_property
     def parsed_tags(self) -> DataFrame:
-        """(source, semantic_tag) of every parsed row of both layouts, repeats kept."""
-        return self.configured_annotations.select("source", "semantic_tag").unionByName(
-            self.traits.select("source", "semantic_tag")
-        )
+        """(source, semantic_tag) of every parsed row of both layouts, repeats kept.
+
+        Decoding and dates never change tags or row counts, so this reads only
+        the label and tag columns and skips both.
+        """
+        names = [s.name for s in self.standard_specs if s.name not in self.failed_sources]
+        standard = parse.kept_annotation_rows(self.curations).where(F.col("source").isin(names))
+        tags = parse.explode_tag_column(standard.select("source", "semantic_tag"))
+        kept = parse.kept_trait_rows(self.trait_rows, self.layouts)
+        if kept is not None:
+            tags = tags.unionByName(parse.explode_tag_column(kept.select("source", "semantic_tag")))
+        return tags
 
     # -- resolution --------------------------------------------------------
 
