@@ -32,7 +32,7 @@ def _expected_cells(files):
     out = []
     for (dl, fn), data in files.items():
         lines = _lines(data)
-        header = lines[0].decode("utf-8", "replace").removeprefix("﻿")
+        header = lines[0].decode("utf-8", "replace").removeprefix("\ufeff")
         delim = "\t" if "\t" in header else ","
         names = header.split(delim)
         if len(set(names)) != len(names):
