@@ -13,14 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsmith.config import (
-    OPTIONAL_COLUMNS,
-    PARSED_COLUMNS,
-    PARSED_TRAIT_COLUMNS,
-    REQUIRED_COLUMNS,
-    SourceSpec,
-    raw_column_name,
-)
+from termsmith.config import PARSED_COLUMNS, PARSED_TRAIT_COLUMNS, SourceSpec, raw_column_name
 from termsmith.functions.dates import iso_or_raw, parse_date, per_source
 from termsmith.functions.text import WHITE_SPACE, clean_cell, html_unescape, unicode_trim
 
@@ -239,20 +232,3 @@ def parse_trait_mappings(trait_rows: DataFrame, layouts: list[TraitLayout]) -> D
 
 def empty_like(spark, columns: list[str]) -> DataFrame:
     return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
-
-
-def required_missing(header: list[str], spec: SourceSpec) -> list[str]:
-    """Required raw names a header lacks, for the standard or custom layout."""
-    if spec.is_custom:
-        needed = [raw for raw, target in spec.column_map if target in ("PROPERTY_VALUE", "SEMANTIC_TAG", "PROPERTY_TYPE")]
-    else:
-        needed = list(REQUIRED_COLUMNS)
-    return sorted({n for n in needed if n not in header})
-
-
-def optional_present(header: list[str], spec: SourceSpec) -> list[str]:
-    if spec.is_custom:
-        opts = [spec.object_label_column] if spec.object_label_column else []
-    else:
-        opts = list(OPTIONAL_COLUMNS)
-    return sorted({o for o in opts if o in header})

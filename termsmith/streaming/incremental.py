@@ -66,16 +66,6 @@ def _write_partition(df: DataFrame, log: str, batch_id: int) -> None:
     )
 
 
-def _run(query: StreamingQuery, timeout_s: int | None) -> None:
-    try:
-        if timeout_s is None:
-            query.processAllAvailable()
-        else:
-            query.awaitTermination(timeout_s)
-    finally:
-        query.stop()
-
-
 def _read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
     """The log table, or an empty one when no micro-batch has written yet."""
     if path_exists(spark, log):
