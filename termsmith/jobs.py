@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsmith.config import DEFAULT_SET_BASE, PARSED_COLUMNS, PARSED_TRAIT_COLUMNS
+from termsmith.functions.text import clean_cell
 from termsmith.operators import graph, parse, quarantine, reports, resolve, similarity, sketches, suggest
 from termsmith.plans import publish, raw_build, release, tables
 from termsmith.plans.build import MappingBuild
@@ -66,11 +67,11 @@ def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trimmed tag cells split into their term URIs with 1-based positions."""
     b = _build(spark, data_dir)
-    tags = parse.kept_annotation_rows(b.curations).select(F.col("semantic_tag").alias("tag"))
-    kept = parse.kept_trait_rows(b.trait_rows, b.layouts)
-    if kept is not None:
-        tags = tags.unionByName(kept.select(F.col("semantic_tag").alias("tag")))
-    return parse.explode_tags(tags.distinct())
+    tags = b.curations.select(clean_cell("SEMANTIC_TAG").alias("tag"))
+    traits = parse.trait_layout_rows(b.trait_rows, b.layouts)
+    if traits is not None:
+        tags = tags.unionByName(traits.select(F.col("semantic_tag").alias("tag")))
+    return parse.explode_tags(tags.where(F.col("tag") != "").distinct())
 
 
 # ---------------------------------------------------------------------------

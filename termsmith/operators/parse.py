@@ -32,6 +32,20 @@ def trim_cells(df: DataFrame) -> DataFrame:
     )
 
 
+def _sql_white_space() -> str:
+    return " || ".join(f"chr({ord(c)})" for c in WHITE_SPACE)
+
+
+# trim_cells in SQL (DuckDB dialect), used to check the plan above.
+TRIMMED_CURATIONS_SQL = f"""
+SELECT {", ".join(
+    f"trim(coalesce({c}, ''), {_sql_white_space()}) AS {c}"
+    for c in ("source", "STUDY", "BIOENTITY", "PROPERTY_TYPE", "PROPERTY_VALUE", "SEMANTIC_TAG", "ANNOTATOR", "ANNOTATION_DATE")
+)}, fetched_at
+FROM curations
+"""
+
+
 def tag_pieces(tag: Column) -> Column:
     """The trimmed, non-empty '|'-separated pieces of a tag cell, in order."""
     pieces = F.transform(F.split(tag, r"\|", -1), lambda p: F.trim(p, F.lit(WHITE_SPACE)))
@@ -210,14 +224,22 @@ def _layout_rows(trait_rows: DataFrame, layout: TraitLayout) -> DataFrame:
     )
 
 
-def kept_trait_rows(trait_rows: DataFrame, layouts: list[TraitLayout]) -> DataFrame | None:
-    """Custom-layout rows through their column maps, after the required filter."""
+def trait_layout_rows(trait_rows: DataFrame, layouts: list[TraitLayout]) -> DataFrame | None:
+    """Custom-layout rows through their column maps, cleaned, before any filter."""
     parts = [_layout_rows(trait_rows, lay) for lay in layouts if lay.error is None]
     if not parts:
         return None
     df = parts[0]
     for p in parts[1:]:
         df = df.unionByName(p)
+    return df
+
+
+def kept_trait_rows(trait_rows: DataFrame, layouts: list[TraitLayout]) -> DataFrame | None:
+    """Custom-layout rows through their column maps, after the required filter."""
+    df = trait_layout_rows(trait_rows, layouts)
+    if df is None:
+        return None
     return df.where((F.col("subject_label") != "") & (F.col("semantic_tag") != ""))
 
 

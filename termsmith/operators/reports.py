@@ -249,6 +249,17 @@ def duplicate_raw_rows(curations: DataFrame) -> DataFrame:
     )
 
 
+# The same counts in SQL over the raw table (DuckDB dialect), used to check the plan above.
+DUPLICATE_RAW_ROWS_SQL = """
+WITH r AS (SELECT source, count(*) AS n FROM curations GROUP BY source),
+     d AS (SELECT source, count(*) AS n FROM (SELECT DISTINCT * FROM curations) GROUP BY source),
+     c AS (SELECT source, count(*) AS n FROM (SELECT DISTINCT * EXCLUDE (fetched_at) FROM curations) GROUP BY source)
+SELECT r.source, r.n AS n_rows, d.n AS n_distinct, r.n - d.n AS n_repeats,
+       c.n AS n_content, d.n - c.n AS n_refetched
+FROM r JOIN d ON r.source = d.source JOIN c ON r.source = c.source
+"""
+
+
 def multi_tag_annotations(kept_rows: DataFrame) -> DataFrame:
     n = F.size(tag_pieces(F.col("semantic_tag")))
     return (
