@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from termsmith.config import MAPPING_COLUMNS, SourceSpec
 from termsmith.operators import merge, parse, resolve
+from termsmith.session import durable
 from termsmith.sources.tables import Tables
 
 
@@ -120,9 +121,8 @@ class MappingBuild:
 
     @cached_property
     def resolved_tags(self) -> DataFrame:
-        """(source, semantic_tag, curie_prefix, uri_prefix) of resolved parsed rows."""
-        cols = ["source", "semantic_tag", "object_id", "curie_prefix", "uri_prefix"]
-        return self.resolved_annotations.select(cols).unionByName(self.resolved_traits.select(cols))
+        """(source, semantic_tag, object_id, curie_prefix, uri_prefix) of resolved parsed rows."""
+        return resolve.attach_object_ids(self.parsed_tags, self.uri_dictionary)
 
     @cached_property
     def unresolved(self) -> DataFrame:
@@ -149,3 +149,15 @@ class MappingBuild:
     @cached_property
     def observed_expansions(self) -> DataFrame:
         return resolve.observed_expansions(self.resolved_tags)
+
+    def materialize(self) -> MappingBuild:
+        """Keep the URI dictionary, merged mappings and observed stems in the checkpoint folder.
+
+        A release reads them several times (numbering, prefix maps, status); this
+        computes each once and cuts their lineage.  Call before using them.
+        """
+        if "mappings" not in self.__dict__:
+            self.__dict__["uri_dictionary"] = durable(self.uri_dictionary)
+            self.__dict__["mappings"] = durable(self.mappings)
+            self.__dict__["observed_expansions"] = durable(self.observed_expansions)
+        return self

@@ -9,6 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termsmith.config import SourceSpec, load_specs
 
+FACT_TABLES = ("curations", "trait_rows", "raw_lines", "published_mappings")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least the cluster's default parallelism.
+
+    A large table arrives as many files and row groups, and its scan already
+    has more tasks than cores, so it is returned unchanged.  A small table can
+    be a single row group, which would run every per-row step (trimming,
+    dates, decoding) in one task; it is spread round-robin instead.  Filters
+    and column pruning still reach the scan below the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
 
 @dataclass
 class Tables:
@@ -18,7 +35,8 @@ class Tables:
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        df = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        return spread(df) if name in FACT_TABLES else df
 
     @cached_property
     def specs(self) -> list[SourceSpec]:
