@@ -571,6 +571,11 @@ def stream_raw_file_ingest(spark: SparkSession, data_dir: str, root: str | None
     return incremental.parsed_from_raw_log(spark, data_dir, paths.log)
 
 
+def release_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per set and kind of change, how many published mappings today's build adds, removes or changes."""
+    return tables.change_summary(diff_published_mappings(spark, data_dir))
+
+
 def diff_published_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Added, removed and changed mappings of today's build against the published table."""
     b = _build(spark, data_dir)

@@ -93,6 +93,13 @@ def upsert(target: DataFrame, today: DataFrame, run_time: Column) -> DataFrame:
     return j.select(*cols, published.cast("timestamp").alias("published_at"))
 
 
+def change_summary(changes: DataFrame) -> DataFrame:
+    """(mapping_set, change, n_mappings, n_labels): how a release changes each set."""
+    return changes.groupBy("mapping_set", "change").agg(
+        F.count(F.lit(1)).alias("n_mappings"), F.countDistinct("subject_label").alias("n_labels")
+    )
+
+
 def diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Keys added, removed or changed (author or date, null differs from '') between tables."""
     j = _key_join(old.select(MAPPING_COLUMNS), new.select(MAPPING_COLUMNS), "full")

@@ -54,6 +54,11 @@ def test_diff_reports_added_removed_changed(spark):
     assert d == {"a": "changed", "b": "removed", "d": "added"}
 
 
+def test_change_summary_counts_the_diff(spark):
+    got = {(r.mapping_set, r.change): (r.n_mappings, r.n_labels) for r in tables.change_summary(tables.diff(_old(spark), _new(spark))).collect()}
+    assert got == {("s", "changed"): (1, 1), ("s", "removed"): (1, 1), ("s", "added"): (1, 1)}
+
+
 def test_publish_replaces_only_built_partitions(spark, tmp_path):
     path = str(tmp_path / "table")
     first = tables.publish_partitions(_new(spark), ["s"], path, initial=_old(spark).drop("published_at")).collect()
