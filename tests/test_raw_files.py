@@ -87,7 +87,7 @@ def test_lossy_rows_match_python(spark, folder):
                 line.decode("utf-8")
             except UnicodeDecodeError:
                 text = line.decode("utf-8", "replace")
-                expected.append((dl, fn, row_no, text.count("�") - line.count(b"\xef\xbf\xbd"), text))
+                expected.append((dl, fn, row_no, text.count("\ufffd") - line.count(b"\xef\xbf\xbd"), text))
     got = [(r.download_id, r.file_name, r.row_no, r.n_replaced, r.text) for r in jobs.scan_lossy_utf8(spark, folder).collect()]
     assert Counter(got) == Counter(expected)
 
