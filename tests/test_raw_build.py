@@ -12,7 +12,6 @@ import brute
 from helpers import assert_same_rows
 from termsmith import jobs
 
-STANDARD = ["PROPERTY_VALUE", "SEMANTIC_TAG", "PROPERTY_TYPE", "STUDY", "BIOENTITY", "ANNOTATOR", "ANNOTATION_DATE"]
 TARGETS = {"PROPERTY_VALUE", "SEMANTIC_TAG", "PROPERTY_TYPE"}
 
 
@@ -23,12 +22,14 @@ def _lines(data: bytes) -> list[bytes]:
     return parts
 
 
-def _file_rows(raw: pd.DataFrame):
+def _file_rows(raw: pd.DataFrame, with_download: bool = False):
     """(file_name, header names, duplicate, data rows as dicts) per downloaded file."""
     files = {}
     for r in raw.sort_values(["download_id", "file_name", "line_no"]).itertuples():
         files.setdefault((r.download_id, r.file_name), bytearray()).extend(bytes(r.content))
-    for (_, name), data in files.items():
+    for (download, name), data in files.items():
+        if with_download:
+            name = (download, name)
         lines = _lines(bytes(data))
         header = lines[0].decode("utf-8", "replace").removeprefix("\ufeff")
         delim = "\t" if "\t" in header else ","
@@ -106,11 +107,47 @@ def _expected(spark, folder) -> pd.DataFrame:
     return pd.DataFrame(out, columns=cols)
 
 
+def _expected_parsed(spark, folder) -> pd.DataFrame:
+    """Parsed rows of each standard file whose own header has the required columns."""
+    specs = spark.read.parquet(f"{folder}/source_specs.parquet").toPandas()
+    by_file = {
+        s.import_url.split("/")[-1].split("?")[0]: s
+        for s in specs.itertuples()
+        if s.column_map_from is None or len(s.column_map_from) == 0
+    }
+    out = []
+    raw = spark.read.parquet(f"{folder}/raw_lines.parquet").toPandas()
+    for (download, name), names, dup, rows in _file_rows(raw, with_download=True):
+        spec = by_file.get(name)
+        if spec is None or dup or "PROPERTY_VALUE" not in names or "SEMANTIC_TAG" not in names:
+            continue
+        for row_no, row in enumerate(rows, start=1):
+            def opt(col):
+                return row[col].strip(brute.WHITE_SPACE) if col in names else None
+
+            label, tag = brute.clean(row["PROPERTY_VALUE"]), brute.clean(row["SEMANTIC_TAG"])
+            if not label or not tag:
+                continue
+            date = opt("ANNOTATION_DATE")
+            date = brute.iso_or_raw(date, spec.date_format) if date is not None else None
+            for piece in brute.pieces(tag):
+                out.append((spec.name, download, row_no, html.unescape(label), opt("PROPERTY_TYPE"), piece,
+                            opt("STUDY"), opt("BIOENTITY"), opt("ANNOTATOR"), date))
+    cols = ["source", "download_id", "row_no", "subject_label", "subject_category", "semantic_tag", "study",
+            "bioentity", "author_label", "mapping_date"]
+    return pd.DataFrame(out, columns=cols)
+
+
 @pytest.fixture(params=["sf0001", "odd"])
 def folder(request):
     return request.getfixturevalue(request.param)
 
 
+def test_stream_raw_ingest_matches_python(spark, sf0001, tmp_path):
+    got = jobs.stream_raw_file_ingest(spark, sf0001, root=str(tmp_path / "ingest"))
+    assert_same_rows(got, _expected_parsed(spark, sf0001))
+
+
 def test_build_from_raw_files_matches_python(spark, folder, tmp_path):
     rows = jobs.build_from_raw_files(spark, folder, out_root=str(tmp_path / "release"))
     got = rows.drop("file", "row_no")
