@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from termsmith.functions.dates import is_iso_date
+from termsmith.functions.dates import is_iso_date, parse_date, per_source
 from termsmith.functions.hashing import sha1_bucket
-from termsmith.functions.text import fold_label
+from termsmith.functions.text import clean_cell, fold_label, value_shape
 from termsmith.operators.merge import split_authors
 from termsmith.operators.parse import tag_pieces
 from termsmith.operators.resolve import uri_stem
@@ -182,9 +182,6 @@ def consolidated_mappings(mappings: DataFrame) -> DataFrame:
 
 def date_shape_profile(curations: DataFrame, formats: dict[str, str | None]) -> DataFrame:
     """Shapes of trimmed raw dates per source and whether they parse by its format."""
-    from termsmith.functions.dates import parse_date, per_source
-    from termsmith.functions.text import clean_cell, value_shape
-
     raw = curations.select("source", clean_cell("ANNOTATION_DATE").alias("raw"))
     ok = per_source(F.col("source"), formats, lambda fmt: parse_date(F.col("raw"), fmt).isNotNull())
     has_format = F.col("source").isin(sorted(n for n, f in formats.items() if f))
