@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 import pytest
 
 import brute
@@ -51,6 +52,39 @@ def test_stale_output_files_follow_the_rules(spark, sf0001, today):
     assert "unconfigured" in {v[1] for v in got.values()} and "empty_shard" in {v[1] for v in got.values()}
 
 
+def test_run_counts_and_shard_balance(spark, sf0001):
+    def pdf(name):
+        return spark.read.parquet(f"{sf0001}/{name}.parquet").toPandas()
+
+    specs = pdf("source_specs")
+    parsed = brute.parse_annotations(pdf("curations"), specs)
+    traits = brute.parse_traits(pdf("trait_rows"), specs)
+    mappings = brute.convert(parsed, traits, pdf("prefixes"))
+    counts = {r.source: r for r in jobs.run_counts(spark, sf0001).collect()}
+    balance = {(r.mapping_set, r.shard): r for r in jobs.shard_balance(spark, sf0001).collect()}
+    n_input = pdf("curations").source.value_counts().to_dict() | pdf("trait_rows").source.value_counts().to_dict()
+    for s in specs.itertuples():
+        r = counts[s.name]
+        rows = mappings[mappings.mapping_set == s.name]
+        n_parsed = int((parsed.source == s.name).sum() + (traits.source == s.name).sum())
+        assert (r.parsed_rows, r.mappings) == (n_parsed, len(rows)), s.name
+        status = "missing" if not n_input.get(s.name) else ("empty" if rows.empty else "built")
+        assert r.status == status, s.name
+        if status != "built":
+            assert (r.files, r.max_file_rows) == (0, 0)
+        elif not s.split:
+            assert (r.files, r.max_file_rows) == (1, len(rows))
+        else:
+            n = 16 if pd.isna(s.split_count) else int(s.split_count)
+            sizes = rows.apply(lambda m: brute.sha1_bucket(m.subject_label, m.object_id, n), axis=1).value_counts()
+            assert (r.files, r.max_file_rows) == (len(sizes), int(sizes.max()))
+            for shard in range(1, n + 1):
+                b = balance[(s.name, shard)]
+                size = int(sizes.get(shard - 1, 0))
+                assert b.n_rows == size and (b.file is None) == (size == 0)
+                assert abs(b.share - size / len(rows)) < 1e-12
+
+
 def test_expanded_ids_resolve_back(spark, sf0001):
     prefixes = spark.read.parquet(f"{sf0001}/prefixes.parquet").toPandas()
     stems = set(prefixes.uri_prefix)
