@@ -130,6 +130,61 @@ def test_top_terms_and_consolidated(spark, sf001, mappings):
         assert (str(r.first_date) if r.first_date else None) == (min(iso) if iso else None)
 
 
+ISO = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
+
+
+def _names(cell):
+    return [n for n in (cell or "").split(";") if n]
+
+
+def test_set_stats_and_curators(spark, sf001, mappings):
+    stats = {r.mapping_set: r for r in jobs.mapping_set_stats(spark, sf001).collect()}
+    for s, g in mappings.groupby("mapping_set"):
+        r = stats[s]
+        dates = [d for d in g.mapping_date.dropna() if ISO.fullmatch(d)]
+        assert (r.n_mappings, r.n_labels, r.n_objects) == (len(g), g.subject_label.nunique(), g.object_id.nunique())
+        assert r.n_authors == len({n for a in g.author_label for n in _names(a)})
+        assert r.n_no_author == sum(1 for a in g.author_label if not a)
+        assert r.n_no_date == sum(1 for d in g.mapping_date if not d)
+        assert r.n_raw_dates == sum(1 for d in g.mapping_date if d and not ISO.fullmatch(d))
+        assert (str(r.min_date) if r.min_date else None) == (min(dates) if dates else None)
+        assert (str(r.max_date) if r.max_date else None) == (max(dates) if dates else None)
+    standard = mappings[mappings.object_label.isna() & mappings.author_label.notna()]
+    credits = collections.defaultdict(list)
+    for row in standard.itertuples():
+        for n in set(_names(row.author_label)):
+            credits[(row.mapping_set, n)].append(row.mapping_date)
+    got = {(r.mapping_set, r.author): r for r in jobs.author_contributions(spark, sf001).collect()}
+    assert set(got) == set(credits)
+    for key, dates in credits.items():
+        iso = [d for d in dates if ISO.fullmatch(d)]
+        assert got[key].n_mappings == len(dates)
+        assert (str(got[key].first_date) if got[key].first_date else None) == (min(iso) if iso else None)
+
+
+def test_timeline_and_prefix_tables(spark, sf001, mappings):
+    standard = mappings[mappings.author_label.notna()]
+    expected = collections.Counter()
+    for row in standard.itertuples():
+        d = row.mapping_date
+        if d == "":
+            expected[(row.mapping_set, "none", None)] += 1
+        elif ISO.fullmatch(d):
+            expected[(row.mapping_set, "dated", d[:7] + "-01")] += 1
+        else:
+            expected[(row.mapping_set, "raw", None)] += 1
+    got = {(r.mapping_set, r.kind, str(r.month) if r.month else None): r.n_mappings for r in jobs.curation_timeline(spark, sf001).collect()}
+    assert got == dict(expected)
+    prefix = mappings.object_id.str.split(":", n=1).str[0]
+    usage = {(r.mapping_set, r.prefix): (r.n_mappings, r.n_labels) for r in jobs.prefix_usage_by_set(spark, sf001).collect()}
+    grouped = mappings.assign(prefix=prefix).groupby(["mapping_set", "prefix"]).agg(n=("object_id", "size"), l=("subject_label", "nunique"))
+    assert usage == {k: (int(v.n), int(v.l)) for k, v in grouped.iterrows()}
+    matrix = {(r.category, r.prefix): (r.n_mappings, r.n_sets) for r in jobs.category_prefix_matrix(spark, sf001).collect()}
+    std = standard.assign(prefix=prefix[standard.index])
+    cells = std.groupby(["subject_category", "prefix"]).agg(n=("object_id", "size"), s=("mapping_set", "nunique"))
+    assert matrix == {k: (int(v.n), int(v.s)) for k, v in cells.iterrows()}
+
+
 def test_sketch_error_bounds(spark, sf001):
     cur = spark.read.parquet(f"{sf001}/curations.parquet").toPandas()
     from brute import clean
