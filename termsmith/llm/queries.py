@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsmith.llm.decontaminate import benchmark_matches
+from termsmith.llm.extraction import extract_main_text
 from termsmith.llm.jaccard_join import near_duplicate_groups
 from termsmith.llm.mixing import mix_sources
 from termsmith.llm.quality import CUT, score_quality, train_quality_model
 from termsmith.llm.repeats import remove_repeats
+from termsmith.llm.secrets import find_secrets, train_on_findings
 from termsmith.llm.sharding import shard_documents
-from termsmith.llm.warc import _digest, read_archive, write_archive
+from termsmith.llm.warc import digest_column, read_archive, write_archive
 from termsmith.session import scratch_path
 
 HELD_OUT = "coalesce(crc32(cast(cast(doc_id AS string) AS binary)) % 5 = 0, false)"
@@ -21,6 +23,22 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials found in each document, by kind and place."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = find_secrets(docs, train_on_findings(docs))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) AS long)").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    base = F.expr(listed.format("filter(spans, s -> s.kind <> 'model')"))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), F.expr(listed.format("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = extract_main_text(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score per document, learned from four fifths of the labels."""
     docs, labels = _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels")
@@ -42,7 +60,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_archive(spark, path).select(
         number.alias("page_id"),
         F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
-        F.coalesce(_digest("payload"), "payload_digest").alias("payload_digest"),
+        F.coalesce(digest_column("payload"), "payload_digest").alias("payload_digest"),
         "record_type",
         F.regexp_extract("refers_to", r"(-?\d+)$", 1).cast("long").alias("refers_to"),
     )

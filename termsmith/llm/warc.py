@@ -9,11 +9,9 @@ field, and archives that are not compressed, can be read as well.
 
 from __future__ import annotations
 
-import hashlib
 import struct
 import uuid
 import zlib
-from base64 import b32encode
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -206,7 +204,7 @@ class WarcDataSource(DataSource):
         return WarcWriter(self.options)
 
 
-def _digest(payload: str) -> F.Column:
+def digest_column(payload: str) -> F.Column:
     """Upper-case base32 of the SHA-1 of a binary column: 40 bits are 10 hex or 8 base32 digits."""
     digits = [F.lpad(F.conv(F.substring(F.sha1(payload), i, 10), 16, 32), 8, "0") for i in (1, 11, 21, 31)]
     return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
@@ -221,7 +219,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
     """
     pages.sparkSession.dataSource.register(WarcDataSource)
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    digested = pages.select("page_id", F.col("url").alias("target_uri"), payload.alias("payload")).withColumn("payload_digest", _digest("payload"))
+    digested = pages.select("page_id", F.col("url").alias("target_uri"), payload.alias("payload")).withColumn("payload_digest", digest_column("payload"))
     newest = digested.groupBy("payload_digest").agg(F.max("page_id").alias("newest"))
     revisit = F.coalesce(F.col("page_id") < F.col("newest"), F.lit(False))
     records = digested.join(newest, "payload_digest").select(
@@ -241,7 +239,3 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     spark.dataSource.register(WarcDataSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     return spark.read.format("warc").option("payloads", str(payloads).lower()).load(path)
-
-
-def payload_digest(payload: bytes) -> str:
-    return b32encode(hashlib.sha1(payload).digest()).decode()
