@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsmith.llm.components import components
@@ -37,8 +37,8 @@ from termsmith.session import durable
 
 THRESHOLD = (75, 100)  # two sets link at |A n B| / |A u B| >= 75 / 100
 SHINGLE_WORDS = 5
-COUNTERS = 1 << 20  # shingle counters, one byte each once summed up
-CHUNK = 1 << 14
+COUNTERS = 1 << 22  # shingle counters, one byte each once summed up
+CHUNK = 1 << 16
 REGION_NODES = 4096
 LEAF_NODES = 256
 
@@ -58,13 +58,13 @@ def _shingle_counts(docs: DataFrame) -> np.ndarray:
         total = np.zeros(CHUNK, np.uint64)
         for x in part["counts"]:
             total += np.frombuffer(zlib.decompress(x), np.uint32)
-        return pd.DataFrame({"chunk": part["chunk"][:1], "counts": [total.tobytes()]})
+        return pd.DataFrame({"chunk": part["chunk"][:1], "counts": [zlib.compress(total.tobytes(), 1)]})
 
     parts = docs.select("text").mapInArrow(count, "chunk int, counts binary")
     rows = parts.groupBy("chunk").applyInPandas(add, "chunk int, counts binary").collect()  # COUNTERS values in all
     total = np.zeros(COUNTERS, np.uint64)
     for row in rows:
-        total[row.chunk * CHUNK : (row.chunk + 1) * CHUNK] = np.frombuffer(row.counts, np.uint64)
+        total[row.chunk * CHUNK : (row.chunk + 1) * CHUNK] = np.frombuffer(zlib.decompress(row.counts), np.uint64)
     return np.ceil(np.log2(1 + total // max(1, 2 * int(total.mean())))).astype(np.uint8)
 
 
@@ -89,14 +89,19 @@ def _nodes(docs: DataFrame) -> DataFrame:
 
 
 def _first_shingles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """(shingle, node): the shingles of each node of which a linked node must share one."""
+    """(shingle, node, least): the shingles of each node of which a linked node must share one.
+
+    Apart from frequent ones at the end, shingles come in the order of their hashes, so a
+    linked node can be expected to share them in the same proportion as whole sets.  ``least``
+    is how many are shared at least but for a chance below 1e-12, that of equal names.
+    """
     table = docs.sparkSession.sparkContext.broadcast(levels)  # COUNTERS bytes
     num, den = THRESHOLD
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
-            shingles, nodes, sizes = [np.zeros(0, np.uint64)], [], []
+            shingles, nodes, sizes, least = [np.zeros(0, np.uint64)], [], [], []
             for grams in shingle_sets(batch.column(0), SHINGLE_WORDS):
                 if not len(grams) or (node := _set_id(grams)) in done:
                     continue
@@ -106,12 +111,19 @@ def _first_shingles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
                 shingles.append(grams[np.argsort(level, kind="stable")[:keep]])
                 nodes.append(node)
                 sizes.append(keep)
+                rare = int((level == 0).sum())
+                share = (num / den * len(grams) - (len(grams) - rare)) / max(1, rare)
+                least.append(max(1, int(keep * (0.8 * share - (14 / keep) ** 0.5))) if rare >= keep else 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(shingles).astype(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), sizes))],
-                ["shingle", "node"],
+                [
+                    pa.array(np.concatenate(shingles).astype(np.int64)),
+                    pa.array(np.repeat(np.array(nodes, np.int64), sizes)),
+                    pa.array(np.repeat(np.array(least, np.int32), sizes)),
+                ],
+                ["shingle", "node", "least"],
             )
 
-    return docs.select("text").mapInArrow(pick, "shingle long, node long")
+    return docs.select("text").mapInArrow(pick, "shingle long, node long, least int")
 
 
 def _regions(docs: DataFrame, levels: np.ndarray) -> DataFrame:
@@ -119,10 +131,12 @@ def _regions(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     same = "OVER (PARTITION BY shingle)"
     shared = (
         _first_shingles(docs, levels)
-        .select("node", F.expr(f"min(node) {same}").alias("pivot"), F.expr(f"max(node) {same}").alias("last"))
+        .select("node", "least", F.expr(f"min(node) {same}").alias("pivot"), F.expr(f"max(node) {same}").alias("last"))
         .where("pivot <> last")
     )
-    return durable(shared.select("pivot", "node").distinct())
+    found = durable(shared.groupBy("node", "pivot").agg(F.count("*").alias("shared"), F.max("least").alias("least")))
+    enough = found.groupBy("node").agg(F.sum("shared").alias("shared"), F.max("least").alias("least")).where("shared >= least")
+    return durable(found.select("node", "pivot").join(enough.select("node"), "node"))
 
 
 def _intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -188,37 +202,56 @@ def join_region(sets: list[np.ndarray]) -> np.ndarray:
 
 def _links(docs: DataFrame, nodes: DataFrame, regions: DataFrame) -> DataFrame:
     """(a, b): a link from each linked node to the smallest of its group within each task's region."""
-    sizes = regions.groupBy("pivot").agg(F.ceil(F.count("*") / REGION_NODES).alias("blocks"))
-    one = nodes.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = one.join(regions, "node").join(sizes, "pivot")
+    num, den = THRESHOLD
+    one = nodes.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
+    # A node can only link with one whose set is about as large.
+    by_size = Window.partitionBy("pivot").orderBy("n")
+    close = [F.coalesce(den * F.least("n", x) >= num * F.greatest("n", x), F.lit(False)) for x in (F.lag("n").over(by_size), F.lead("n").over(by_size))]
+    wanted = durable(one.join(regions, "node").withColumn("close", close[0] | close[1]).where("close").select("node", "doc_id", "pivot"))
+    sizes = wanted.groupBy("pivot").agg(F.ceil(F.count("*") / REGION_NODES).alias("blocks"))
+    wanted = wanted.join(sizes, "pivot")
     texts = docs.join(wanted.groupBy("doc_id", "node").agg(F.collect_list(F.struct("pivot", "blocks")).alias("regions")), "doc_id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column(2), SHINGLE_WORDS))
             own = [len(x) > 0 and _set_id(x) == node for x, node in zip(sets, batch.column(0).to_pylist())]  # ids may repeat
-            packed = pa.array([x.tobytes() for x in sets], pa.binary())
-            found = pa.RecordBatch.from_arrays([*batch.columns[:2], packed], ["node", "regions", "shingles"])
+            packed = pa.array([zlib.compress(x.as_py().encode(), 1) for x in batch.column(2)], pa.binary())
+            found = pa.RecordBatch.from_arrays([*batch.columns[:2], packed], ["node", "regions", "packed"])
             yield found.filter(pa.array(own, pa.bool_()))
 
-    def join(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("node", ignore_index=True)
-        sets = [np.frombuffer(x, np.uint64) for x in part["shingles"]]
-        groups = join_region(sets)
-        linked = groups != np.arange(len(sets))
-        ids = part["node"].to_numpy()
-        return pd.DataFrame({"a": ids[linked], "b": ids[groups[linked]]})
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows arrive region by region, which may go on in the next batch."""
+        region, ids, sets = None, [], []
+
+        def links() -> pa.RecordBatch:
+            groups = join_region(sets) if len(sets) > 1 else np.zeros(len(sets), np.int64)
+            linked = groups != np.arange(len(sets))
+            nodes = np.array(ids, np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[groups[linked]])], ["a", "b"])
+
+        for batch in batches:
+            texts = pa.array((zlib.decompress(x.as_py()) for x in batch.column(4)), pa.binary()).cast(pa.string())
+            keys = zip(*(batch.column(i).to_pylist() for i in range(4)))
+            for (*key, node), grams in zip(keys, shingle_sets(texts, SHINGLE_WORDS)):
+                if key != region:
+                    yield links()
+                    region, ids, sets = key, [], []
+                ids.append(node)
+                sets.append(grams)
+        yield links()
 
     found = "array<struct<pivot:long,blocks:long>>"
-    sets = texts.select("node", "regions", "text").mapInArrow(read, f"node long, regions {found}, shingles binary")
+    sets = texts.select("node", "regions", "text").mapInArrow(read, f"node long, regions {found}, packed binary")
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     dealt = (
-        sets.select("node", "shingles", F.inline("regions"))
+        sets.select("node", "packed", F.inline("regions"))
         .withColumn("own", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "shingles")
+        .select("pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "packed")
     )
-    return dealt.groupBy("pivot", "i", "j").applyInPandas(join, "a long, b long")
+    region = ["pivot", "i", "j"]
+    return dealt.repartition(*region).sortWithinPartitions(*region, "node").mapInArrow(join, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
