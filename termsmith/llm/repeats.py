@@ -6,7 +6,7 @@ stand for, and sides are a bit of the name, so equal passages get equal symbols
 everywhere but at their ends, without any exchange between tasks.
 
 Each symbol has a *context*: the words that alone decide it.  Every window of
-``WINDOW`` words is represented by the highest symbol whose context it contains, so
+``WINDOW`` words is represented by one symbol whose context it contains, so
 equal windows have equal representatives.  Only representatives are shuffled.
 Where one occurs in several texts, the windows themselves are compared.
 """
@@ -21,17 +21,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termsmith.llm.storage import stored
 from termsmith.llm.words import Words, mix, runs_of, slices, words_of
 from termsmith.session import durable
 
 WINDOW = 35
-ROUNDS = 5
+ROUNDS = 3
+LONG_SYMBOL = 4  # words; shorter symbols, which repeat by chance, only stand in where there is no longer one
 
 
 def _shorten(
-    names: np.ndarray, low: np.ndarray, high: np.ndarray, text: np.ndarray, seed: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """One round: runs, then pairs.  ``low`` and ``high`` bound each symbol's context."""
+    names: np.ndarray, size: np.ndarray, low: np.ndarray, high: np.ndarray, text: np.ndarray, seed: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One round: runs, then pairs.  ``size`` counts a symbol's words, ``low`` and ``high`` bound its context."""
     for step in ("runs", "pairs"):
         n = len(names)
         first = np.ones(n, bool)
@@ -47,7 +49,7 @@ def _shorten(
             end = np.append(begin[1:], n) - 1
             length = (end - begin + 1).astype(np.uint64)
             named = np.where(length > 1, mix(names[begin] + length * np.uint64(0x632BE59BD9B4E019)), names[begin])
-            names, low, high, text = named, before[begin], after[end], text[begin]
+            names, size, low, high, text = named, np.add.reduceat(size, begin) if n else size, before[begin], after[end], text[begin]
         else:
             right = (mix(names + np.uint64(seed)) & np.uint64(1)).astype(bool)
             opens = np.zeros(n, bool)
@@ -57,8 +59,9 @@ def _shorten(
             joined = mix(names * np.uint64(0x9E3779B97F4A7C15) + np.roll(names, -1))
             names = np.where(opens, joined, names)
             high = np.where(opens, np.roll(high, -1), high)
-            names, low, high, text = names[~closes], low[~closes], high[~closes], text[~closes]
-    return names, low, high, text
+            size = np.where(opens, size + np.roll(size, -1), size)
+            names, size, low, high, text = (x[~closes] for x in (names, size, low, high, text))
+    return names, size, low, high, text
 
 
 def representatives(words: Words) -> np.ndarray:
@@ -70,18 +73,18 @@ def representatives(words: Words) -> np.ndarray:
     text = np.repeat(np.arange(len(words.first) - 1), words.counts)
     final = words.first[1:][text] - WINDOW  # the last window start of each word's text
     best = [np.zeros(n, np.uint64) for _ in range(WINDOW.bit_length())]
-    names, low, high, owner = words.hashes, np.arange(n), np.arange(n) + 1, text
+    names, size, low, high, owner = words.hashes, np.ones(n, np.int64), np.arange(n), np.arange(n) + 1, text
     for level in range(1, ROUNDS + 1):
-        names, low, high, owner = _shorten(names, low, high, owner, level)
+        names, size, low, high, owner = _shorten(names, size, low, high, owner, level)
         fits = (low >= 0) & (high <= n) & (high - low <= WINDOW)
         a = np.maximum(high[fits] - WINDOW, words.first[owner[fits]])
         b = np.minimum(low[fits], words.first[owner[fits] + 1] - WINDOW)
-        value = (names[fits] >> np.uint64(4)) | np.uint64(level << 60)
+        value = (names[fits] >> np.uint64(4)) | ((size[fits] >= LONG_SYMBOL).astype(np.uint64) + np.uint64(1)) << np.uint64(60)
         some = a <= b
         a, b, value = a[some], b[some], value[some]
-        size = np.log2(b - a + 1).astype(np.int64)
-        for k in np.unique(size).tolist():  # cover each range of starts by two power-of-two ranges
-            at = size == k
+        power = np.log2(b - a + 1).astype(np.int64)
+        for k in np.unique(power).tolist():  # cover each range of starts by two power-of-two ranges
+            at = power == k
             np.maximum.at(best[k], a[at], value[at])
             np.maximum.at(best[k], b[at] + 1 - (1 << k), value[at])
     for k in range(len(best) - 1, 0, -1):
@@ -196,8 +199,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     scanned = durable(_scan(docs))
     named = scanned.where("doc_id IS NOT NULL")
     copies = named.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
-    shared = _in_several(named.select("node", F.explode("names").alias("name")).distinct(), "name")
-    texts = durable(docs.join(copies.join(shared, "node"), "doc_id").select("node", "copies", "text", "found"))
+    shared = _in_several(named.select("node", F.explode("names").alias("name")), "name")
+    texts = stored(docs.join(copies.join(shared, "node"), "doc_id").select("node", "copies", "text", "found"), "repeats")
     repeated = _in_several(texts.mapInArrow(_shared_windows, "node long, window long"), "window")
     # Of equal texts every word goes, given a full window; only texts without a copy are cut word by word.
     cut = texts.where("copies = 1").drop("found").join(repeated, "node").select("node", "text", "found")
