@@ -26,7 +26,14 @@ _FIELD_PATTERNS = {
     "H": r"(2[0-3]|[01][0-9]|[0-9])",
     "M": r"([0-5][0-9]|[0-9])",
     "S": r"(6[01]|[0-5][0-9]|[0-9])",
+    "b": r"(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)",
+    "B": r"(january|february|march|april|may|june|july|august|september|october|november|december)",
+    "I": r"(1[0-2]|0[1-9]|[1-9])",
+    "p": r"(am|pm)",
+    "f": r"([0-9]{1,6})",
+    "j": r"(36[0-6]|3[0-5][0-9]|[12][0-9][0-9]|0[1-9][0-9]|00[1-9]|[1-9][0-9]|0[1-9]|[1-9])",
 }
+_MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
 
 
 def compile_format(date_format: str) -> tuple[str, list[str]]:
@@ -61,6 +68,15 @@ def compile_format(date_format: str) -> tuple[str, list[str]]:
     return "".join(parts), groups
 
 
+def is_usable_format(date_format: str | None) -> bool:
+    """Whether dates can be parsed by ``date_format``; no format is usable, as dates then stay as they are."""
+    try:
+        compile_format(date_format or "")
+    except ValueError:
+        return False
+    return True
+
+
 def parse_date(value: Column, date_format: str) -> Column:
     """The calendar date ``value`` denotes under ``date_format``, else null."""
     pattern, groups = compile_format(date_format)
@@ -77,8 +93,14 @@ def parse_date(value: Column, date_format: str) -> Column:
         year = F.when(short >= 69, short + 1900).otherwise(short + 2000)
     else:
         year = F.lit(1900)
-    iso = F.format_string("%04d-%02d-%02d", year, field("m", 1), field("d", 1))
-    return F.when(value.rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd"))
+    month = field("m", 1)
+    for name in {"b", "B"}.intersection(groups):
+        letters = F.lower(F.substring(F.regexp_extract(value, pattern, groups.index(name) + 1), 1, 3))
+        month = F.floor((F.position(letters, F.lit(_MONTHS)) + 2) / 3).cast("int")
+    date = F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, field("d", 1)), "yyyy-MM-dd")
+    if "j" in groups and not {"m", "b", "B", "d"}.intersection(groups):
+        date = F.date_add(date, field("j", 1) - 1)
+    return F.when(value.rlike(pattern), date)
 
 
 def iso_or_raw(value: Column, date_format: str | None) -> Column:

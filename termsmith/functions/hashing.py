@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 
 def sha1_bucket(label: Column, object_id: Column, n: int | Column) -> Column:
-    digest = F.sha1(F.encode(F.concat_ws("\t", label, object_id), "UTF-8"))
+    return text_bucket(F.concat_ws("\t", label, object_id), n)
+
+
+def text_bucket(text: Column, n: int | Column) -> Column:
+    """The first 8 bytes of the text's SHA-1, read as a little-endian number, modulo ``n``."""
+    digest = F.sha1(F.encode(text, "UTF-8"))
     little_endian = F.concat(*[F.substring(digest, 1 + 2 * i, 2) for i in reversed(range(8))])
     unsigned = F.conv(little_endian, 16, 10).cast("decimal(20,0)")
     modulus = F.lit(n) if isinstance(n, int) else n

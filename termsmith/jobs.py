@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from termsmith.config import DEFAULT_SET_BASE, PARSED_COLUMNS, PARSED_TRAIT_COLUMNS
 from termsmith.functions.text import clean_cell
-from termsmith.operators import graph, parse, quarantine, reports, resolve, similarity, sketches, suggest
+from termsmith.operators import graph, history, parse, quarantine, reports, resolve, similarity, sketches, suggest
 from termsmith.plans import publish, raw_build, release, tables
 from termsmith.plans.build import MappingBuild
 from termsmith.session import scratch_path
@@ -580,3 +580,13 @@ def diff_published_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Added, removed and changed mappings of today's build against the published table."""
     b = _build(spark, data_dir)
     return tables.diff(b.tables.published_mappings, b.mappings)
+
+
+def publish_mapping_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mapping set and day: what the published releases added, removed and changed."""
+    return history.release_day_counts(Tables(spark, data_dir).read("release_history"))
+
+
+def mapping_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per mapping and period in which it was published unchanged."""
+    return history.validity_periods(Tables(spark, data_dir).read("release_history"))

@@ -26,18 +26,15 @@ def _round(edges: DataFrame, obj_comp: DataFrame) -> DataFrame:
     return jump.select("object_id", F.least(F.col("a.comp"), F.coalesce("comp2", F.col("a.comp"))).alias("comp"))
 
 
-def components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """(kind, node, component, n_labels, n_objects) for every node of the edge list."""
     edges = durable(edges.select("subject_label", "object_id").distinct())
     obj_comp = durable(edges.select("object_id").distinct().withColumn("comp", F.col("object_id")))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         nxt = durable(_round(edges, obj_comp))
         changed = nxt.alias("n").join(obj_comp.alias("o"), "object_id").where(F.col("n.comp") != F.col("o.comp")).limit(1).count()
         obj_comp = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     label_comp = edges.join(obj_comp, "object_id").groupBy("subject_label").agg(F.min("comp").alias("component"))
     nodes = label_comp.select(F.lit("label").alias("kind"), F.col("subject_label").alias("node"), "component").unionByName(
         obj_comp.select(F.lit("object").alias("kind"), F.col("object_id").alias("node"), F.col("comp").alias("component"))

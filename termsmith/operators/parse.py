@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsmith.config import PARSED_COLUMNS, PARSED_TRAIT_COLUMNS, SourceSpec, raw_column_name
-from termsmith.functions.dates import iso_or_raw, parse_date, per_source
+from termsmith.functions.dates import is_usable_format, iso_or_raw, parse_date, per_source
 from termsmith.functions.text import WHITE_SPACE, clean_cell, html_unescape, unicode_trim
 
 
@@ -111,7 +111,7 @@ def decode_columns(df: DataFrame, columns: list[str], dictionary: DataFrame | No
 
 
 def date_formats(specs: list[SourceSpec]) -> dict[str, str | None]:
-    return {s.name: s.date_format for s in specs if not s.is_custom}
+    return {s.name: s.date_format if is_usable_format(s.date_format) else None for s in specs if not s.is_custom}
 
 
 def normalize_date_column(df: DataFrame, specs: list[SourceSpec], column: str = "mapping_date") -> DataFrame:
@@ -210,10 +210,12 @@ def trait_layouts(specs: list[SourceSpec], stored_columns: list[str]) -> list[Tr
     return [trait_layout(s, stored_columns) for s in specs if s.is_custom]
 
 
-def _layout_rows(trait_rows: DataFrame, layout: TraitLayout) -> DataFrame:
+def _layout_rows(trait_rows: DataFrame, layout: TraitLayout, absent_as_null: bool = False) -> DataFrame:
     def pick(parsed: str) -> Column:
         stored = layout.columns.get(parsed)
-        return clean_cell(stored) if stored else F.lit(None).cast("string")
+        if not stored:
+            return F.lit(None).cast("string")
+        return F.when(F.col(stored).isNotNull(), clean_cell(stored)) if absent_as_null else clean_cell(stored)
 
     return trait_rows.where(F.col("source") == layout.spec.name).select(
         F.col("source"),
@@ -224,9 +226,9 @@ def _layout_rows(trait_rows: DataFrame, layout: TraitLayout) -> DataFrame:
     )
 
 
-def trait_layout_rows(trait_rows: DataFrame, layouts: list[TraitLayout]) -> DataFrame | None:
+def trait_layout_rows(trait_rows: DataFrame, layouts: list[TraitLayout], absent_as_null: bool = False) -> DataFrame | None:
     """Custom-layout rows through their column maps, cleaned, before any filter."""
-    parts = [_layout_rows(trait_rows, lay) for lay in layouts if lay.error is None]
+    parts = [_layout_rows(trait_rows, lay, absent_as_null) for lay in layouts if lay.error is None]
     if not parts:
         return None
     df = parts[0]
@@ -235,17 +237,17 @@ def trait_layout_rows(trait_rows: DataFrame, layouts: list[TraitLayout]) -> Data
     return df
 
 
-def kept_trait_rows(trait_rows: DataFrame, layouts: list[TraitLayout]) -> DataFrame | None:
+def kept_trait_rows(trait_rows: DataFrame, layouts: list[TraitLayout], absent_as_null: bool = False) -> DataFrame | None:
     """Custom-layout rows through their column maps, after the required filter."""
-    df = trait_layout_rows(trait_rows, layouts)
+    df = trait_layout_rows(trait_rows, layouts, absent_as_null)
     if df is None:
         return None
     return df.where((F.col("subject_label") != "") & (F.col("semantic_tag") != ""))
 
 
-def parse_trait_mappings(trait_rows: DataFrame, layouts: list[TraitLayout]) -> DataFrame:
+def parse_trait_mappings(trait_rows: DataFrame, layouts: list[TraitLayout], absent_as_null: bool = False) -> DataFrame:
     """Custom-layout rows -> one clean row per trait label and term URI."""
-    kept = kept_trait_rows(trait_rows, layouts)
+    kept = kept_trait_rows(trait_rows, layouts, absent_as_null)
     if kept is None:
         return empty_like(trait_rows.sparkSession, PARSED_TRAIT_COLUMNS)
     decoded = decode_columns(kept, ["subject_label", "object_label"])

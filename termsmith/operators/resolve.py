@@ -109,5 +109,5 @@ def observed_expansions(resolved_rows: DataFrame) -> DataFrame:
 
 def uri_stem(tag):
     """Longest leading part ending with '/', '#' or '_'; the whole tag when none."""
-    stem = F.regexp_extract(tag, r"\A(.*[/#_])", 1)
+    stem = F.regexp_extract(tag, r"(?s)\A(.*[/#_])", 1)
     return F.when(stem == "", tag).otherwise(stem)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
-from termsmith.functions.hashing import sha1_bucket
+from termsmith.functions.hashing import text_bucket
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -32,7 +32,8 @@ def fold_words(values: pd.Series) -> pd.Series:
 
 
 def split_train_test(mappings: DataFrame, n: int = 10, test_bucket: int = 0) -> tuple[DataFrame, DataFrame]:
-    bucket = sha1_bucket(F.col("subject_label"), F.col("object_id"), n)
+    """Rows of training and of test labels; no label is on both sides."""
+    bucket = text_bucket(F.col("subject_label"), n)
     return mappings.where(bucket != test_bucket), mappings.where(bucket == test_bucket)
 
 
@@ -52,9 +53,8 @@ def train(train_rows: DataFrame) -> DataFrame:
 def suggest(labels: DataFrame, model: DataFrame, fallback_object: str | None) -> DataFrame:
     """(subject_label, predicted_object_id, score) for each distinct label.
 
-    A term's support for a word run is the number of distinct training labels
-    with that run that carry it, not counting the label itself: a suggestion
-    is a term the label does not already have, learned from its variants.
+    A term's support for a word run is the number of training mappings with
+    that run that carry it; a label that is already curated gets its own term.
     """
     words = _words(labels)
     n = F.size("words")
@@ -72,19 +72,7 @@ def suggest(labels: DataFrame, model: DataFrame, fallback_object: str | None) ->
         "subject_label", F.array_join("span", " ").alias("key"), (F.size("span") / F.col("w")).alias("coverage")
     ).distinct()
     support = model.groupBy("key", "object_id").agg(F.sum("n").alias("n_labels"))
-    own = model.select(
-        F.col("key").alias("_key"), F.col("subject_label").alias("_own"), F.col("object_id").alias("_obj"), F.col("n").alias("_mine")
-    )
-    candidates = spans.join(support, "key")
-    hits = (
-        candidates.join(
-            own,
-            (F.col("key") == F.col("_key")) & (F.col("subject_label") == F.col("_own")) & (F.col("object_id") == F.col("_obj")),
-            "left",
-        )
-        .select("subject_label", "coverage", "object_id", (F.col("n_labels") - F.coalesce("_mine", F.lit(0))).alias("support"))
-        .where(F.col("support") > 0)
-    )
+    hits = spans.join(support, "key").select("subject_label", "coverage", "object_id", F.col("n_labels").alias("support"))
     best = hits.groupBy("subject_label").agg(
         F.min(F.struct((-F.col("coverage")).alias("c"), (-F.col("support")).alias("s"), "object_id")).alias("b")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsmith.config import MAPPING_COLUMNS, SourceSpec
+from termsmith.functions.dates import is_usable_format
 from termsmith.operators import merge, parse, resolve
 from termsmith.session import durable
 from termsmith.sources.tables import Tables
@@ -66,6 +67,7 @@ class MappingBuild:
     @cached_property
     def failed_sources(self) -> dict[str, str]:
         failed = {lay.spec.name: lay.error for lay in self.layouts if lay.error}
+        failed |= {s.name: f"unusable date format {s.date_format!r}" for s in self.standard_specs if not is_usable_format(s.date_format)}
         failed.update(self._failures)
         return failed
 
@@ -88,7 +90,7 @@ class MappingBuild:
 
     @cached_property
     def traits(self) -> DataFrame:
-        return parse.parse_trait_mappings(self.trait_rows, self.layouts)
+        return parse.parse_trait_mappings(self.trait_rows, self.layouts, self.absent_as_null)
 
     @cached_property
     def parsed_tags(self) -> DataFrame:

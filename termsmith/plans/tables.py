@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from termsmith.config import MAPPING_COLUMNS, MAPPING_KEY
 from termsmith.operators.merge import split_authors
 
+FILES_PER_SET = 16
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -40,7 +42,8 @@ def publish_partitions(
     if not path_exists(spark, table_path) and initial is not None:
         initial.select(MAPPING_COLUMNS).write.partitionBy("mapping_set").parquet(table_path)
     rows = today.where(F.col("mapping_set").isin(built_sets)).select(MAPPING_COLUMNS)
-    rows.repartition("mapping_set").write.options(**writer_opts).mode("overwrite").partitionBy("mapping_set").parquet(
+    part = F.pmod(F.xxhash64("subject_label"), F.lit(FILES_PER_SET))  # no task writes a large set alone
+    rows.repartition("mapping_set", part).write.options(**writer_opts).mode("overwrite").partitionBy("mapping_set").parquet(
         table_path
     )
     return spark.read.parquet(table_path).select(MAPPING_COLUMNS)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import brute
-from termsmith.functions.dates import iso_or_raw, parse_date
+from termsmith.functions.dates import is_usable_format, iso_or_raw, parse_date
 from termsmith.functions.hashing import sha1_bucket
 from termsmith.functions.render import tsv_cell, yaml_scalar
 from termsmith.functions.text import WHITE_SPACE, clean_cell, html_unescape
@@ -106,3 +106,23 @@ def test_white_space_set_is_the_unicode_property():
 
     assert all(unicodedata.category(c) in ("Zs", "Zl", "Zp", "Cc") for c in WHITE_SPACE)
     assert "\u200b" not in WHITE_SPACE and "\ufeff" not in WHITE_SPACE
+
+
+@pytest.mark.parametrize(
+    ("fmt", "value", "expected"),
+    [
+        ("%d %b %Y", "3 Mar 2021", "2021-03-03"),
+        ("%B %d, %Y", "december 31, 1999", "1999-12-31"),
+        ("%Y-%m-%d %I:%M %p", "2020-02-29 11:05 PM", "2020-02-29"),
+        ("%Y-%m-%d %I:%M", "2020-02-29 13:05", None),
+        ("%Y-%m-%d %H:%M:%f", "2020-02-29 13:05:123456", "2020-02-29"),
+        ("%Y %j", "2020 366", "2020-12-31"),
+    ],
+)
+def test_month_names_and_day_numbers(spark, fmt, value, expected):
+    assert _one(spark, [value], lambda c: F.date_format(parse_date(c, fmt), "yyyy-MM-dd"))[0] == expected
+
+
+def test_usable_formats():
+    assert is_usable_format(None) and is_usable_format("%d %b %Y")
+    assert not is_usable_format("%Y-%Q") and not is_usable_format("%Y %")
