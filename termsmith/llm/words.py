@@ -17,7 +17,16 @@ SLICE_BYTES = 1 << 21  # text handled at once; longer texts get a slice of their
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x5851F42D4C957F2D
-_TABLES: dict[str, np.ndarray] = {}
+
+
+class Tables(dict):
+    """Tables made once in each process; functions sent to tasks leave them behind."""
+
+    def __reduce__(self) -> tuple:
+        return Tables, ()
+
+
+_TABLES = Tables()
 
 
 def mix(h: np.ndarray) -> np.ndarray:
