@@ -83,11 +83,6 @@ class SourceSpec:
     def shard_count(self) -> int:
         return self.split_count or DEFAULT_SPLIT_COUNT
 
-    @property
-    def file_name(self) -> str:
-        """The downloaded file's name: the URL's last path segment without a query."""
-        return self.import_url.split("/")[-1].split("?")[0]
-
     def mapped(self) -> dict[str, str]:
         """Parsed column name -> raw column name, for the targets that count."""
         out: dict[str, str] = {}

@@ -274,7 +274,7 @@ def build_source_mapping_set(
     """Build one unsplit source's set: sorted rows written as SOURCE.sssom.tsv with its header."""
     b = _build(spark, data_dir)
     source = source or _first_source(b, split=False)
-    rel = release.build_release(b, f"{_output_root(spark, out_root)}/mappings", base, sources=[source])
+    rel = release.build_release(b.for_source(source), f"{_output_root(spark, out_root)}/mappings", base, sources=[source])
     return rel.rows
 
 
@@ -284,7 +284,7 @@ def build_sharded_mapping_set(
     """Build a split source's set as hash-bucketed shard files, each with its own header."""
     b = _build(spark, data_dir)
     source = source or _first_source(b, split=True)
-    rel = release.build_release(b, f"{_output_root(spark, out_root)}/mappings", base, sources=[source])
+    rel = release.build_release(b.for_source(source), f"{_output_root(spark, out_root)}/mappings", base, sources=[source])
     return rel.rows
 
 

@@ -389,7 +389,7 @@ def set_overlap_pairs(mappings: DataFrame) -> DataFrame:
     )
     a = F.posexplode("sets").alias("ia", "set_a")
     expanded = signatures.select("sets", "n_shared", a).select(
-        "n_shared", "set_a", F.explode(F.slice("sets", F.col("ia") + 2, 1 << 20)).alias("set_b")
+        "n_shared", "set_a", F.explode(F.slice("sets", F.col("ia") + 2, F.size("sets"))).alias("set_b")
     )
     shared = expanded.groupBy("set_a", "set_b").agg(F.sum("n_shared").alias("n_shared"))
     na = per_set.select(F.col("mapping_set").alias("set_a"), F.col("n").alias("n_a"))

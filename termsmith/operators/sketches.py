@@ -1,25 +1,17 @@
 """One-pass label statistics for monitoring: distinct counts and heavy hitters.
 
-Distinct labels use HyperLogLog++ (``approx_count_distinct``).  Frequent labels
-use mergeable Misra-Gries summaries: every partition keeps at most
-``capacity`` counters while it streams its Arrow batches, the summaries are
-summed with a small shuffle and reduced once more.  Each estimate is a lower
-bound at most R / (capacity + 1) below the true count (R = rows with a label),
-so with the default capacity the error stays under 0.05% of R.
+Distinct labels use HyperLogLog++ (``approx_count_distinct``) and frequent labels the
+frequent-items sketch of ``approx_top_k``.  Both merge partial results of a fixed size.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from termsmith.functions.text import clean_cell
 
-DEFAULT_CAPACITY = 2000
+TRACKED_LABELS = 10_000  # counters of the sketch; keeps counts within about 0.02% of all rows
 
 
 def raw_labels(curations: DataFrame) -> DataFrame:
@@ -41,53 +33,13 @@ def distinct_labels_per_source(curations: DataFrame, rsd: float = 0.01) -> DataF
     )
 
 
-def _reduce(counts: Counter, capacity: int) -> Counter:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep positives."""
-    if len(counts) <= capacity:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return Counter({k: v - cut for k, v in counts.items() if v > cut})
-
-
-def _summaries(capacity: int):
-    def summarize(batches):
-        counts: Counter = Counter()
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            counts.update(pdf["label"].value_counts().to_dict())
-            if len(counts) > 4 * capacity:
-                counts = _reduce(counts, capacity)
-        counts = _reduce(counts, capacity)
-        labels = list(counts.keys()) + [None]
-        yield pd.DataFrame({"label": labels, "n": list(counts.values()) + [total]}).astype({"n": "int64"})
-
-    return summarize
-
-
-def top_labels(labels: DataFrame, k: int = 20, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+def top_labels(labels: DataFrame, k: int = 20, tracked: int = TRACKED_LABELS) -> DataFrame:
     """(rank, label, est_count, share_est) for the k most frequent labels."""
-    partial = labels.select("label").mapInPandas(_summaries(capacity), "label string, n long")
-    # Summaries carry a null-label row with their partition's row count (R).
-    merged = partial.groupBy("label").agg(F.sum("n").alias("n"))
-    # The merged summaries hold at most capacity x partitions rows, so one
-    # ordered window over them is small: it finds the second reduction's cut.
-    everything = Window.partitionBy()
-    by_size = Window.orderBy(F.col("n").desc(), F.col("label"))
-    ranked = merged.where(F.col("label").isNotNull()).withColumn("_r", F.row_number().over(by_size))
-    ranked = ranked.unionByName(merged.where(F.col("label").isNull()).withColumn("_r", F.lit(None).cast("int")))
-    scored = ranked.select(
-        "label",
-        "n",
-        F.coalesce(F.max(F.when(F.col("_r") == capacity + 1, F.col("n"))).over(everything), F.lit(0)).alias("_cut"),
-        F.max(F.when(F.col("label").isNull(), F.col("n"))).over(everything).alias("_total"),
-    ).where(F.col("label").isNotNull())
-    reduced = scored.select("label", (F.col("n") - F.col("_cut")).alias("est"), "_total").where(F.col("est") > 0)
-    top = reduced.orderBy(F.col("est").desc(), F.col("label")).limit(k)
-    w = Window.orderBy(F.col("est").desc(), F.col("label"))
-    return top.select(
-        F.row_number().over(w).cast("int").alias("rank"),
-        "label",
-        F.col("est").cast("long").alias("est_count"),
-        (F.col("est") / F.col("_total")).alias("share_est"),
+    found = labels.agg(F.expr(f"approx_top_k(label, {k}, {max(k, tracked)})").alias("top"), F.count("label").alias("total"))
+    ordered = F.array_sort(F.transform("top", lambda t: F.struct((-t["count"]).alias("below"), t["item"].alias("label"))))
+    return found.select("total", F.posexplode(ordered).alias("place", "t")).select(
+        (F.col("place") + 1).alias("rank"),
+        "t.label",
+        (-F.col("t.below")).alias("est_count"),
+        (-F.col("t.below") / F.col("total")).alias("share_est"),
     )

@@ -42,6 +42,11 @@ class MappingBuild:
         self._failures = dict(failures or {})
         self.absent_as_null = absent_as_null
 
+    def for_source(self, source: str) -> MappingBuild:
+        """The build of one source alone, which reads no other source's rows."""
+        own = F.col("source") == source
+        return MappingBuild(self.tables, self.curations.where(own), self.trait_rows.where(own), self._failures, self.absent_as_null)
+
     # -- configuration -----------------------------------------------------
 
     @cached_property

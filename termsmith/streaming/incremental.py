@@ -194,6 +194,7 @@ def parsed_from_raw_log(spark: SparkSession, data_dir: str, log: str) -> DataFra
     lines = _read_log(spark, log, "download_id bigint, file_name string, line_no bigint, content binary").drop("batch_id")
     lines = lines.dropDuplicates(["download_id", "file_name", "line_no"])
     nxt = lines.select("download_id", "file_name", (F.col("line_no") + 1).alias("line_no"))
+    nxt = nxt.union(lines.select("download_id", "file_name", F.lit(1)).distinct())  # the header has to be there too
     gaps = nxt.join(lines.select("download_id", "file_name", "line_no"), ["download_id", "file_name", "line_no"], "left_anti")
     first_gap = gaps.groupBy("download_id", "file_name").agg(F.min("line_no").alias("_gap"))
     ready = lines.join(first_gap, ["download_id", "file_name"]).where(F.col("line_no") < F.col("_gap")).drop("_gap")

@@ -127,3 +127,13 @@ def test_status_table_reports_every_source(spark, release):
     assert status["legacyonto"] == "empty"
     assert status["exprbank"] == "built"
     assert set(status.values()) <= {"built", "empty", "missing", "failed"}
+
+
+def test_one_source_alone_publishes_the_same_rows(spark, sf0001, release, tmp_path):
+    _, rows = release
+    alone = jobs.build_source_mapping_set(spark, sf0001, base=BASE, out_root=str(tmp_path)).toPandas()
+    source = alone.mapping_set.iloc[0]
+    expected = rows[rows.mapping_set == source]
+    columns = ["file", "row_no", "subject_label", "object_id"]
+    assert sorted(map(tuple, alone[columns].values)) == sorted(map(tuple, expected[columns].values))
+    assert (tmp_path / "mappings" / f"{source}.sssom.tsv").read_bytes() == (release[0] / "mappings" / f"{source}.sssom.tsv").read_bytes()

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
 
 import brute
 from termsmith import jobs
+from termsmith.plans import publish
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +54,13 @@ def test_stale_output_files_follow_the_rules(spark, sf0001, today):
     assert "unconfigured" in {v[1] for v in got.values()} and "empty_shard" in {v[1] for v in got.values()}
 
 
+def test_files_outside_the_output_folder_are_stale(spark):
+    listing = spark.createDataFrame([("a.sssom.tsv",), ("mappings/a.sssom.tsv",)], "path string")
+    written = spark.createDataFrame([("a", "a.sssom.tsv")], "mapping_set string, file string")
+    found = publish.stale_files(listing, written, [SimpleNamespace(name="a", split=False)]).collect()
+    assert [tuple(r) for r in found] == [("a.sssom.tsv", "a", "layout")]
+
+
 def test_run_counts_and_shard_balance(spark, sf0001):
     def pdf(name):
         return spark.read.parquet(f"{sf0001}/{name}.parquet").toPandas()

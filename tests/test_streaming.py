@@ -77,3 +77,6 @@ def test_raw_ingest_matches_the_scan(spark, sf0001, arriving, tmp_path):
     scan = jobs.scan_mixed_newlines(spark, sf0001).collect()
     rows = {r.file_name: r.n_data_rows for r in scan}
     assert all(r.m <= max(rows.values()) for r in per_file)
+    late = spark.read.parquet(str(tmp_path / "raw" / "log")).withColumn("line_no", F.col("line_no") + 1)
+    late.write.partitionBy("batch_id").parquet(str(tmp_path / "late"))
+    assert incremental.parsed_from_raw_log(spark, folder, str(tmp_path / "late")).isEmpty()  # line 1 is still to come
