@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 LEAST_IMPORTANCE = 0.3
 LEAST_PAGES = 8  # of a host that have a node, before its importance counts
+HOT_SHARE = 1000  # a host with more than one in so many pages is spread over several tasks
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
@@ -111,6 +112,12 @@ def _importance(pages: DataFrame) -> DataFrame:
     return low.groupBy("host").agg(F.collect_list("node").alias("cut"))
 
 
+def _hot_hosts(pages: DataFrame) -> DataFrame:
+    """(host, parts): into how many parts the pages of each hot host are dealt; fewer than ``HOT_SHARE`` rows."""
+    parts = F.ceil(F.col("count") * HOT_SHARE / F.lit(max(1, pages.count())))
+    return pages.where("host IS NOT NULL").groupBy("host").count().select("host", parts.alias("parts")).where("parts > 1")
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every row of ``pages(page_id, url, html)``.
 
@@ -130,5 +137,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 texts.append(" ".join(text for node, text in page_blocks(html or "") if node not in gone))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    joined = hosted.join(_importance(hosted), "host", "left").select("page_id", "url", "html", "cut")
+    hot = F.broadcast(_hot_hosts(hosted))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = hosted.join(hot, "host", "left").withColumn("part", F.pmod(F.xxhash64("page_id"), parts))
+    cuts = _importance(hosted).join(hot, "host", "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    joined = dealt.join(cuts.select("host", "part", "cut"), ["host", "part"], "left").select("page_id", "url", "html", "cut")
     return joined.mapInArrow(write, f"page_id {kept}, url string, text string")
