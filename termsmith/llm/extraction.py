@@ -3,6 +3,7 @@
 Pages of a host are merged into one tree: a node is a place in the markup, named by the
 tags and classes above it.  The entropy of what a node shows, over all pages that
 have it, is its importance: 0 where every page says the same, 1 where no two do.
+Copies of a page count once, or an article that a host repeats would pass for its own text.
 Nodes of low importance are the site's own text and are cut from each page, as are
 elements whose name says that they are no article text.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEAST_IMPORTANCE = 0.3
-LEAST_PAGES = 8  # of a host that have a node, before its importance counts
+LEAST_PAGES = 8  # different ones of a host that have a node, before its importance counts
 HOT_SHARE = 1000  # a host with more than one in so many pages is spread over several tasks
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
@@ -90,6 +92,10 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
     return [(node, text) for node, text, inside in blocks if inside or not articles]
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def _importance(pages: DataFrame) -> DataFrame:
     """(host, cut): the nodes of low importance of each host that has any."""
 
@@ -98,14 +104,17 @@ def _importance(pages: DataFrame) -> DataFrame:
             rows = []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 shown: dict[str, list[str]] = {}
-                for node, text in page_blocks(html or ""):
+                blocks = page_blocks(html or "")
+                for node, text in blocks:
                     shown.setdefault(node, []).append(text)
-                rows += [(host, node, "\n".join(texts)) for node, texts in shown.items()]
-            hosts, nodes, texts = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (hosts, nodes, texts)], ["host", "node", "shown"])
-
-    blocks = pages.where("host IS NOT NULL").select("host", "html").mapInArrow(read, "host string, node string, shown string")
-    contents = blocks.groupBy("host", "node", F.xxhash64("shown").alias("shown")).agg(F.count("*").alias("n"))
+                page = _hash("\n".join(text for _, text in blocks))
+                rows += [(host, node, _hash("\n".join(texts)), page) for node, texts in shown.items()]
+            columns = zip(*rows) if rows else ((), (), (), ())
+            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)], ["host", "node", "shown", "page"])
+
+    blocks = pages.where("host IS NOT NULL").select("host", "html").mapInArrow(read, "host string, node string, shown long, page long")
+    contents = blocks.distinct().groupBy("host", "node", "shown").agg(F.count("*").alias("n"))
     nodes = contents.groupBy("host", "node").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weighted"))
     entropy = (F.log("pages") - F.col("weighted") / F.col("pages")) / F.log("pages")
     low = nodes.where((F.col("pages") >= LEAST_PAGES) & (entropy < LEAST_IMPORTANCE))
