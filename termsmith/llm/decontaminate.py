@@ -25,17 +25,18 @@ BLOCK_BYTES = 4 << 20  # benchmark text that is searched for, and sent to the ta
 
 @dataclass
 class Pieces:
-    """Pieces of a block of items: for each piece length, sorted hashes with item and offset."""
+    """Pieces of a block of items: for each piece length, sorted hashes with the item's position and offset."""
 
+    ids: list[int | None] = field(default_factory=list)
     words: dict[int, list[int]] = field(default_factory=dict)
     budget: dict[int, int] = field(default_factory=dict)
     tables: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
 
 
-def cut_items(items: list[tuple[int, str]]) -> Pieces:
-    block, found = Pieces(), {}
+def cut_items(items: list[tuple[int | None, str]]) -> Pieces:
+    block, found = Pieces([item_id for item_id, _ in items]), {}
     words = words_of(pa.array([text for _, text in items], pa.string()), lower=True)
-    for (item, _), a, b in zip(items, words.first[:-1].tolist(), words.first[1:].tolist()):
+    for item, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
         if a == b:
             continue
         hashes = words.hashes[a:b]
@@ -102,7 +103,7 @@ def matches(words: Words, block: Pieces) -> Iterator[tuple[int, int, int, int]]:
 
 def _blocks(items: DataFrame) -> Iterator[Pieces]:
     block, size = [], 0
-    for row in items.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").toLocalIterator():
+    for row in items.where("text IS NOT NULL").select("item_id", "text").distinct().toLocalIterator():
         block.append((row.item_id, row.text))
         size += len(row.text)
         if size >= BLOCK_BYTES:
@@ -116,7 +117,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``distance`` is the smallest number of changed, added or missing words, and
     ``end_word`` counts the document's words up to the end of that match.  Null or empty
-    texts match nothing; an item id that repeats counts once, with its last text in a block.
+    texts match nothing.  Each text of an item id that repeats is an item of its own, as are
+    texts without an id; rows that repeat as a whole count once.
     """
     found = None
     for block in _blocks(items):
@@ -124,7 +126,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
             for batch in batches:
                 rows = []
                 for start, part in slices(batch.column(1)):
-                    rows += [(start + text, *rest) for text, *rest in matches(words_of(part, lower=True), block)]
+                    rows += [(start + text, block.ids[item], *rest) for text, item, *rest in matches(words_of(part, lower=True), block)]
                 texts, *rest = zip(*rows) if rows else ((), (), (), ())
                 ids = batch.column(0).take(pa.array(texts, pa.int64()))
                 yield pa.RecordBatch.from_arrays([ids, *(pa.array(x, pa.int64()) for x in rest)], ["doc_id", "item_id", "distance", "end_word"])
