@@ -36,11 +36,16 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix takes it; a part of a document counts by chance, drawn from its id."""
-    taken = mix_sources(docs)[1].where("taken > 0").groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("uses"))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(1 << 20)) / (1 << 20)
-    copies = taken.select("doc_id", F.floor(F.col("uses") + chance).cast("int").alias("copies")).where("copies > 0")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """Each document as often as the mix takes it; a part of a document counts by chance, drawn from its id.
+
+    Documents without an id share the use of their source, and their chance is drawn from the text.
+    """
+    taken = mix_sources(docs)[1].where("taken > 0").groupBy("doc_id", "source").agg((F.sum("taken") / F.sum("size")).alias("uses"))
+    name = F.when(docs["doc_id"].isNull(), F.xxhash64(docs["text"], F.lit("part"))).otherwise(F.xxhash64(docs["doc_id"], F.lit("part")))
+    copies = F.floor(F.col("uses") + F.pmod(name, F.lit(1 << 20)) / (1 << 20)).cast("int")
+    same = docs["doc_id"].eqNullSafe(taken["doc_id"]) & docs["source"].eqNullSafe(taken["source"])
+    used = docs.join(taken, same).select(*(docs[c] for c in docs.columns), copies.alias("copies")).where("copies > 0")
+    return used.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
