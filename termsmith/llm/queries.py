@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termsmith.llm.context_trees import score_texts
 from termsmith.llm.decontaminate import benchmark_matches
 from termsmith.llm.extraction import extract_main_text
 from termsmith.llm.jaccard_join import near_duplicate_groups
@@ -85,3 +86,9 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of each document, with row counts even between shards."""
     placed = shard_documents(_table(spark, folder, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each document under a byte model and under word frequencies, both learned from nine tenths of the documents."""
+    scored = score_texts(_table(spark, folder, "documents"), "crc32(cast(cast(doc_id AS string) AS binary)) % 10 <> 0")
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes")
