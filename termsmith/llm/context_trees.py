@@ -10,7 +10,7 @@ How it runs on Spark:
 
 * Documents are dealt into parts of about ``PART_BYTES``.  A part gathers the different
   strings of ``DEPTH + 1`` bytes in it with their training counts; counts are summed over all parts.
-* The trees are worked out in groups, by the last two bytes of the context.  Only the two top
+* The trees are worked out in groups that hold whole branches of two bytes of context.  Only the two top
   levels (less than 2**16 nodes) meet in the driver.
 * Each part is sent the probabilities of its own strings, and nothing else of the model.
   So the model grows with the corpus, and no task ever holds more than its part needs.
@@ -28,6 +28,7 @@ from termsmith.session import durable, scratch_path
 
 DEPTH = 5  # bytes of context
 PART_BYTES = 1 << 26
+GROUP_KEYS = 1 << 18  # strings whose trees are worked out together, where those of one branch are fewer
 WORD = 1 << 62  # names from here on are words, those below are contexts with the byte that follows
 PAD = b"\n" * DEPTH
 BYTE = np.uint64(8)
@@ -111,7 +112,9 @@ def byte_probabilities(contexts: DataFrame) -> DataFrame:
     ``n`` is how often the key occurs in the training texts, 0 for those that only need a probability.
     A group holds different strings of bytes, however often each occurs.
     """
-    grouped = contexts.withColumn("branch", F.shiftright("name", 8 * (DEPTH - 1))).groupBy("branch")
+    groups = max(1, -(-contexts.count() // GROUP_KEYS))
+    branch = F.pmod(F.xxhash64(F.shiftright("name", 8 * (DEPTH - 1))), F.lit(groups))
+    grouped = contexts.withColumn("branches", branch).groupBy("branches")
 
     def arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return table["name"].to_numpy().astype(np.uint64), table["n"].to_numpy().astype(np.float64)
