@@ -27,7 +27,7 @@ from termsmith.llm.words import slices, text_bytes, words_of
 from termsmith.session import durable, scratch_path
 
 DEPTH = 5  # bytes of context
-PART_BYTES = 1 << 26
+PART_BYTES = 1 << 25
 GROUP_KEYS = 1 << 18  # strings whose trees are worked out together, where those of one branch are fewer
 WORD = 1 << 62  # names from here on are words, those below are contexts with the byte that follows
 PAD = b"\n" * DEPTH
@@ -145,6 +145,12 @@ def _names(part: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return keys, at, words.hashes >> np.uint64(2) | np.uint64(WORD), words.first
 
 
+def _summed(names: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The different names, sorted, and the sum of the counts of each."""
+    found, at = np.unique(np.concatenate(names), return_inverse=True)
+    return [found], [np.bincount(at, np.concatenate(counts), len(found))]
+
+
 def _gather(table: pa.Table) -> pa.Table:
     """The different names in a part, and how often each occurs in training texts."""
     names, counts = [np.zeros(0, np.uint64)], [np.zeros(0)]
@@ -157,9 +163,11 @@ def _gather(table: pa.Table) -> pa.Table:
             both, n = np.unique(found << np.uint64(1) | np.repeat(own, np.diff(starts)).astype(np.uint64), return_counts=True)
             names.append(both >> np.uint64(1))
             counts.append(n * (both & np.uint64(1)))
-    names, at = np.unique(np.concatenate(names), return_inverse=True)
-    part = pa.array(np.full(len(names), table["part"][0].as_py(), np.int32))
-    return pa.table({"part": part, "name": names.astype(np.int64), "n": np.bincount(at, np.concatenate(counts), len(names)).astype(np.int64)})
+        if sum(map(len, names[1:])) > len(names[0]) + GROUP_KEYS:
+            names, counts = _summed(names, counts)
+    (found,), (n,) = _summed(names, counts)
+    part = pa.array(np.full(len(found), table["part"][0].as_py(), np.int32))
+    return pa.table({"part": part, "name": found.astype(np.int64), "n": n.astype(np.int64)})
 
 
 def score_texts(docs: DataFrame, trained: str) -> DataFrame:
