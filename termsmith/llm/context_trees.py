@@ -18,6 +18,8 @@ How it runs on Spark:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +31,7 @@ from termsmith.session import durable, scratch_path
 DEPTH = 5  # bytes of context
 PART_BYTES = 1 << 25
 GROUP_KEYS = 1 << 18  # strings whose trees are worked out together, where those of one branch are fewer
+PIECE_ROWS = 512
 WORD = 1 << 62  # names from here on are words, those below are contexts with the byte that follows
 PAD = b"\n" * DEPTH
 BYTE = np.uint64(8)
@@ -145,24 +148,34 @@ def _names(part: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return keys, at, words.hashes >> np.uint64(2) | np.uint64(WORD), words.first
 
 
+def _pieces(table: pa.Table, column: str) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The texts of a part and their values of ``column``, a few megabytes at a time."""
+    for start in range(0, len(table), PIECE_ROWS):
+        piece = table.slice(start, PIECE_ROWS)
+        values = piece[column].to_numpy()
+        for row, texts in slices(piece["text"]):
+            yield texts, values[row : row + len(texts)]
+
+
 def _summed(names: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The different names, sorted, and the sum of the counts of each."""
-    found, at = np.unique(np.concatenate(names), return_inverse=True)
-    return [found], [np.bincount(at, np.concatenate(counts), len(found))]
+    every = np.concatenate(names)
+    order = np.argsort(every)
+    every = every[order]
+    first = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+    return [every[first]], [np.add.reduceat(np.concatenate(counts)[order], first)]
 
 
 def _gather(table: pa.Table) -> pa.Table:
     """The different names in a part, and how often each occurs in training texts."""
-    names, counts = [np.zeros(0, np.uint64)], [np.zeros(0)]
-    trained = table["trained"].to_numpy()
-    for row, texts in slices(table["text"]):
-        own = trained[row : row + len(texts)]
+    names, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+    for texts, own in _pieces(table, "trained"):
         keys, at, words, first = _names(texts)
         for found, starts in ((keys, at), (words, first)):
             # The lowest bit tells training texts apart; no name loses it, as the highest bit is free.
             both, n = np.unique(found << np.uint64(1) | np.repeat(own, np.diff(starts)).astype(np.uint64), return_counts=True)
             names.append(both >> np.uint64(1))
-            counts.append(n * (both & np.uint64(1)))
+            counts.append(n.astype(np.uint64) * (both & np.uint64(1)))
         if sum(map(len, names[1:])) > len(names[0]) + GROUP_KEYS:
             names, counts = _summed(names, counts)
     (found,), (n,) = _summed(names, counts)
@@ -205,8 +218,8 @@ def score_texts(docs: DataFrame, trained: str) -> DataFrame:
         order = np.argsort(names)
         names, value, known = names[order].astype(np.uint64), model["value"].to_numpy()[order], model["known"].to_numpy()[order]
         sums = []
-        for _, part in slices(texts["text"]):
-            keys, at, words, first = _names(part)
+        for piece, _ in _pieces(texts, "trained"):
+            keys, at, words, first = _names(piece)
             here = np.searchsorted(names, words)
             add = lambda x, starts: np.diff(np.append(0, np.cumsum(x))[starts])
             sums.append([np.diff(first) + 1, add(known[here], first) + (ends > 0), np.diff(at), add(value[here], first) + end_score, add(value[np.searchsorted(names, keys)], at)])
