@@ -5,13 +5,17 @@ on the driver, into an anchored regular expression whose groups are then
 validated and assembled into a calendar date by built-in functions, so every
 row is parsed inside whole-stage codegen.  The matching rules follow Python:
 the whole value must match, a space in the format matches any run of white
-space, numeric fields other than %Y and %y take one or two digits, %y maps
-69-99 to 19xx and 00-68 to 20xx, and a date that does not exist fails.
+space, numeric fields other than %Y and %y take one or two digits, a one-digit
+day may have a space before it, %y maps 69-99 to 19xx and 00-68 to 20xx, and a
+date that does not exist fails.  Decimal digits of any script count wherever a
+field allows every digit.
 """
 
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,13 +23,13 @@ from pyspark.sql import functions as F
 # Field patterns of Python's strptime for the numeric directives, with the
 # alternatives in the order Python tries them.
 _FIELD_PATTERNS = {
-    "Y": r"([0-9]{4})",
-    "y": r"([0-9]{2})",
+    "Y": r"(\p{Nd}{4})",
+    "y": r"(\p{Nd}{2})",
     "m": r"(1[0-2]|0[1-9]|[1-9])",
-    "d": r"(3[01]|[12][0-9]|0[1-9]|[1-9])",
-    "H": r"(2[0-3]|[01][0-9]|[0-9])",
-    "M": r"([0-5][0-9]|[0-9])",
-    "S": r"(6[01]|[0-5][0-9]|[0-9])",
+    "d": r"(3[01]|[12]\p{Nd}|0[1-9]|[1-9]| [1-9])",
+    "H": r"(2[0-3]|[01]\p{Nd}|\p{Nd})",
+    "M": r"([0-5]\p{Nd}|\p{Nd})",
+    "S": r"(6[01]|[0-5]\p{Nd}|\p{Nd})",
     "b": r"(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)",
     "B": r"(january|february|march|april|may|june|july|august|september|october|november|december)",
     "I": r"(1[0-2]|0[1-9]|[1-9])",
@@ -33,6 +37,9 @@ _FIELD_PATTERNS = {
     "f": r"([0-9]{1,6})",
     "j": r"(36[0-6]|3[0-5][0-9]|[12][0-9][0-9]|0[1-9][0-9]|00[1-9]|[1-9][0-9]|0[1-9]|[1-9])",
 }
+# Decimal digits outside ASCII, and the ASCII digit that each stands for.
+_DIGITS = [chr(c) for c in range(128, sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Nd"]
+_ASCII_DIGITS = "".join(str(unicodedata.decimal(d)) for d in _DIGITS)
 _MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
 
 
@@ -77,6 +84,11 @@ def is_usable_format(date_format: str | None) -> bool:
     return True
 
 
+def _number(digits: Column) -> Column:
+    ascii_digits = F.when(digits.rlike(r"[^\x00-\x7F]"), F.translate(digits, "".join(_DIGITS), _ASCII_DIGITS)).otherwise(digits)
+    return F.trim(ascii_digits).cast("int")
+
+
 def parse_date(value: Column, date_format: str) -> Column:
     """The calendar date ``value`` denotes under ``date_format``, else null."""
     pattern, groups = compile_format(date_format)
@@ -84,7 +96,7 @@ def parse_date(value: Column, date_format: str) -> Column:
     def field(name: str, default: int) -> Column:
         if name not in groups:
             return F.lit(default)
-        return F.regexp_extract(value, pattern, groups.index(name) + 1).cast("int")
+        return _number(F.regexp_extract(value, pattern, groups.index(name) + 1))
 
     if "Y" in groups:
         year = field("Y", 1900)

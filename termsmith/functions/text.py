@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 # The code points with the Unicode White_Space property: TAB, LF, VT, FF, CR,
 # SPACE, NEL, NO-BREAK SPACE, OGHAM SPACE MARK, EN QUAD .. HAIR SPACE,
@@ -58,6 +58,22 @@ def fold_label(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else _fold_text(v))
 
 
+class _Separators(dict):
+    """Maps every character that is neither letter nor decimal digit to a blank; filled as characters turn up."""
+
+    def __missing__(self, code: int) -> int:
+        category = unicodedata.category(chr(code))
+        self[code] = code if category[0] == "L" or category == "Nd" else 32
+        return self[code]
+
+
+@pandas_udf(ArrayType(StringType()))
+def text_words(values: pd.Series) -> pd.Series:
+    """The words of each text: runs of letters and decimal digits after full Unicode case folding."""
+    separators = _Separators()
+    return values.map(lambda v: None if v is None else v.casefold().translate(separators).split())
+
+
 def value_shape(c: Column | str) -> Column:
     """Digits become '9' and letters 'a'; every other character is kept."""
     col = F.col(c) if isinstance(c, str) else c

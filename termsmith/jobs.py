@@ -13,13 +13,26 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsmith.config import DEFAULT_SET_BASE, PARSED_COLUMNS, PARSED_TRAIT_COLUMNS
+from termsmith.config import DEFAULT_SET_BASE, PARSED_COLUMNS, PARSED_TRAIT_COLUMNS, SourceSpec
 from termsmith.functions.text import clean_cell
-from termsmith.operators import graph, history, parse, quarantine, reports, resolve, similarity, sketches, suggest
-from termsmith.plans import publish, raw_build, release, tables
+from termsmith.operators import (
+    agreement,
+    annotate,
+    graph,
+    history,
+    onboarding,
+    parse,
+    quarantine,
+    reports,
+    resolve,
+    similarity,
+    sketches,
+    suggest,
+)
+from termsmith.plans import preview, publish, raw_build, release, tables
 from termsmith.plans.build import MappingBuild
 from termsmith.session import scratch_path
-from termsmith.sources import raw_files
+from termsmith.sources import mapping_files, raw_files
 from termsmith.sources.tables import Tables
 from termsmith.streaming import incremental
 
@@ -213,7 +226,7 @@ def recover_unresolved_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def mapping_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per standard mapping: first download it appeared in and its supporting rows."""
     b = _build(spark, data_dir)
-    names = [s.name for s in b.standard_specs]
+    names = [s.name for s in b.standard_specs if s.name not in b.failed_sources]
     parsed = parse.parse_annotations(b.curations, b.specs, keep=("fetched_at",)).where(F.col("source").isin(names))
     return reports.mapping_first_seen(resolve.attach_object_ids(parsed, b.uri_dictionary))
 
@@ -300,9 +313,9 @@ def build_all_mapping_sets(
     return _release_all(b, base, _output_root(spark, out_root), registry_fields, release.input_counts(b))
 
 
-def _release_all(b: MappingBuild, base, root, registry_fields, counts, standard_presence=None) -> DataFrame:
+def _release_all(b: MappingBuild, base, root, registry_fields, counts, file_presence=None) -> DataFrame:
     spark = b.spark
-    rel = release.build_release(b, f"{root}/mappings", base, standard_presence=standard_presence)
+    rel = release.build_release(b, f"{root}/mappings", base, file_presence=file_presence)
     status = release.run_status(b, rel, counts)
     status.orderBy("source_pos").drop("source_pos").coalesce(1).write.mode("overwrite").parquet(f"{root}/status")
     listing = b.tables.output_listing.select("path")
@@ -461,7 +474,7 @@ def build_from_raw_files(
     inputs = raw_build.RawInputs(Tables(spark, data_dir))
     b = inputs.build()
     return _release_all(
-        b, base, _output_root(spark, out_root), registry_fields, inputs.input_counts(), standard_presence=inputs.presence
+        b, base, _output_root(spark, out_root), registry_fields, inputs.input_counts(), file_presence=inputs.presence
     )
 
 
@@ -590,3 +603,49 @@ def publish_mapping_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def mapping_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per mapping and period in which it was published unchanged."""
     return history.validity_periods(Tables(spark, data_dir).read("release_history"))
+
+
+# ---------------------------------------------------------------------------
+# using the mappings, and looking after them
+
+
+def annotate_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published labels found inside annotation and trait texts, with their terms."""
+    b = _build(spark, data_dir)
+    texts = b.annotations.select("subject_label").unionByName(b.traits.select("subject_label"))
+    return annotate.annotate_texts(texts, b.tables.published_mappings)
+
+
+def consensus_term_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One term per label across all sources; sources count more the more often they agree with the outcome."""
+    b = _build(spark, data_dir)
+    columns = PARSED_COLUMNS + [c for c in PARSED_TRAIT_COLUMNS if c not in PARSED_COLUMNS]
+    rows = b.annotations.select(PARSED_COLUMNS).unionByName(b.traits.select(PARSED_TRAIT_COLUMNS), allowMissingColumns=True)
+    return agreement.consensus_terms(resolve.attach_object_ids(rows, b.uri_dictionary).select(*columns, "object_id"))
+
+
+def curator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each pair of curators maps the same label to the same term, within and across sets."""
+    return agreement.curator_agreement(_build(spark, data_dir).standard_mappings)
+
+
+def registry_gap_prefixes(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """The few URI prefixes whose addition to the registry would resolve most of the rows now lost."""
+    return onboarding.registry_gaps(_build(spark, data_dir).unresolved, share)
+
+
+def infer_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date format that fits most dates of each source, or all that fit them equally well."""
+    return onboarding.date_format_candidates(Tables(spark, data_dir).curations)
+
+
+def load_mapping_files(spark: SparkSession, data_dir: str, base: str = DEFAULT_SET_BASE, out_root: str | None = None) -> DataFrame:
+    """Build all mapping set files, then read them back with each file's metadata and full term URIs."""
+    root = _output_root(spark, out_root)
+    build_all_mapping_sets(spark, data_dir, base, root)
+    return mapping_files.read_mapping_files(spark, f"{root}/mappings")
+
+
+def preview_source_changes(spark: SparkSession, data_dir: str, edited: list[SourceSpec]) -> DataFrame:
+    """Which sources an edited configuration still builds, and how their mappings would change; nothing is published."""
+    return preview.preview_changes(Tables(spark, data_dir), edited)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,27 +32,30 @@ class MappingBuild:
         trait_rows: DataFrame | None = None,
         failures: dict[str, str] | None = None,
         absent_as_null: bool = False,
+        specs: list[SourceSpec] | None = None,
     ):
         """``curations``/``trait_rows`` replace the stored tables (e.g. rows scanned
         from downloaded files); ``failures`` marks sources already known to fail;
-        ``absent_as_null`` keeps null optional cells null (column absent in the file)."""
+        ``absent_as_null`` keeps null optional cells null (column absent in the file);
+        ``specs`` replaces the stored configuration."""
         self.tables = tables
         self.spark = tables.spark
         self._curations = curations
         self._trait_rows = trait_rows
         self._failures = dict(failures or {})
         self.absent_as_null = absent_as_null
+        self.specs = specs if specs is not None else tables.specs
 
     def for_source(self, source: str) -> MappingBuild:
         """The build of one source alone, which reads no other source's rows."""
-        own = F.col("source") == source
-        return MappingBuild(self.tables, self.curations.where(own), self.trait_rows.where(own), self._failures, self.absent_as_null)
+        return self.for_sources([source])
 
-    # -- configuration -----------------------------------------------------
+    def for_sources(self, names: list[str]) -> MappingBuild:
+        """The build of some sources alone, which reads no other source's rows."""
+        own = F.col("source").isin(names)
+        return MappingBuild(self.tables, self.curations.where(own), self.trait_rows.where(own), self._failures, self.absent_as_null, self.specs)
 
-    @cached_property
-    def specs(self) -> list[SourceSpec]:
-        return self.tables.specs
+    # -- configuration -----------------------------------------------------
 
     @cached_property
     def standard_specs(self) -> list[SourceSpec]:
@@ -82,6 +86,11 @@ class MappingBuild:
     def curations(self) -> DataFrame:
         return self._curations if self._curations is not None else self.tables.curations
 
+    @cached_property
+    def input_sources(self) -> DataFrame:
+        """(source) of every input row, those of failing sources included."""
+        return self.curations.select("source").unionByName(self.trait_rows.select("source"))
+
     @cached_property
     def annotations(self) -> DataFrame:
         """parse_annotations rows of every standard source present in curations."""
@@ -99,13 +108,17 @@ class MappingBuild:
 
     @cached_property
     def parsed_tags(self) -> DataFrame:
-        """(source, semantic_tag) of every parsed row of both layouts, repeats kept.
+        """(source, semantic_tag) of every parsed row that the build publishes, repeats kept."""
+        return self.all_tags.where(F.col("source").isin([s.name for s in self.specs if s.name not in self.failed_sources]))
+
+    @cached_property
+    def all_tags(self) -> DataFrame:
+        """(source, semantic_tag) of every parsed row of both layouts, repeats kept, whether or not its source can be built.
 
         Decoding and dates never change tags or row counts, so this reads only
         the label and tag columns and skips both.
         """
-        names = [s.name for s in self.standard_specs if s.name not in self.failed_sources]
-        standard = parse.kept_annotation_rows(self.curations).where(F.col("source").isin(names))
+        standard = parse.kept_annotation_rows(self.curations)
         tags = parse.explode_tag_column(standard.select("source", "semantic_tag"))
         kept = parse.kept_trait_rows(self.trait_rows, self.layouts)
         if kept is not None:
@@ -116,7 +129,7 @@ class MappingBuild:
 
     @cached_property
     def uri_dictionary(self) -> DataFrame:
-        return resolve.resolve_uris(self.parsed_tags, self.tables.prefixes)
+        return resolve.resolve_uris(self.all_tags, self.tables.prefixes)
 
     @cached_property
     def resolved_annotations(self) -> DataFrame:
@@ -157,6 +170,30 @@ class MappingBuild:
     def observed_expansions(self) -> DataFrame:
         return resolve.observed_expansions(self.resolved_tags)
 
+    def isolate(self) -> MappingBuild:
+        """Materialise the build, without the sources that raise an error while their rows are read.
+
+        All sources are built together.  Only when that fails is each built alone, to
+        find those at fault; they count as failed, and the others are built together again.
+        """
+        try:
+            return self.materialize()
+        except PySparkException as error:
+            found = {}
+            for spec in self.specs:
+                try:
+                    self.for_source(spec.name).materialize()
+                except PySparkException as own:
+                    found[spec.name] = f"error while reading its rows: {str(own).splitlines()[0]}"
+            if not found or len(found) == len(self.specs):
+                raise error
+        sources = self.input_sources
+        sound = self.for_sources([s.name for s in self.specs if s.name not in found])
+        sound._failures |= found
+        self.__dict__ |= sound.materialize().__dict__
+        self.input_sources = sources
+        return self
+
     def materialize(self) -> MappingBuild:
         """Keep the URI dictionary, merged mappings and observed stems in the checkpoint folder.
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import html
-import re
 from datetime import datetime
 
 import pandas as pd
@@ -24,17 +23,11 @@ def clean(v) -> str:
 
 
 def strict_date(value: str, fmt: str) -> str | None:
-    """datetime.strptime, without its two extra allowances.
-
-    Python also accepts a space-padded day (' 5') and non-ASCII decimal digits;
-    the build's rule is one or two ASCII digits per field.
-    """
+    """The day that datetime.strptime reads, if it reads the value."""
     try:
         d = datetime.strptime(value, fmt)
     except ValueError:
         return None
-    if not value.isascii() or re.search(r"[^\s0-9] [0-9]", value):
-        return None
     return f"{d.year:04d}-{d.month:02d}-{d.day:02d}"
 
 
