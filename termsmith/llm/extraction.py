@@ -146,8 +146,11 @@ def _is_part(element: Element) -> bool:
     return element.named == 2 or (element.named == 1 and not element.holds)
 
 
-def survey(html: str) -> tuple[int, list[tuple[int, bool, int, int, int, int]]]:
-    """Characters of a page, and (node, named, layout, content, chars, page) of each of its nodes that has text."""
+def survey(html: str) -> tuple[int, list[tuple[int, bool, bool, int, int, int, int]]]:
+    """Characters of a page, and (node, named, inside, layout, content, chars, page) of each of its nodes that the site may judge.
+
+    These have text, and either a name of their own or no article and no named part around them.
+    """
     elements, blocks = read_page(html)
     for i, text in blocks:
         elements[i].text.append(text)
@@ -161,12 +164,15 @@ def survey(html: str) -> tuple[int, list[tuple[int, bool, int, int, int, int]]]:
         if i:
             below[element.parent].append(i)
     nodes: dict[int, list[int]] = {}
-    for i, element in enumerate(elements):
-        if chars[i] and i:
+    around = [False] * len(elements)
+    for i, element in enumerate(elements[1:], 1):
+        above = elements[element.parent]
+        around[i] = around[element.parent] or above.article or above.named == 2
+        if chars[i] and (_is_part(element) or not around[i]):
             nodes.setdefault(element.node, []).append(i)
     rows = []
     for node, same in nodes.items():
-        inside = any(elements[elements[i].parent].article for i in same)
+        inside = any(around[i] for i in same)
         rows.append((node, any(_is_part(elements[i]) for i in same), inside, hash(tuple(layouts[i] for i in same)), hash(tuple(contents[i] for i in same)), sum(chars[i] for i in same)))
     return chars[0], [(*row, contents[0]) for row in rows]
 
