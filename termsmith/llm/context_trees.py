@@ -29,9 +29,9 @@ from termsmith.llm.words import slices, text_bytes, words_of
 from termsmith.session import durable, scratch_path
 
 DEPTH = 5  # bytes of context
-PART_BYTES = 1 << 25
+PART_BYTES = 3 << 23
 GROUP_KEYS = 1 << 18  # strings whose trees are worked out together, where those of one branch are fewer
-PIECE_ROWS = 512
+PIECE_ROWS = 128
 WORD = 1 << 62  # names from here on are words, those below are contexts with the byte that follows
 PAD = b"\n" * DEPTH
 BYTE = np.uint64(8)
@@ -168,17 +168,19 @@ def _summed(names: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.
 
 def _gather(table: pa.Table) -> pa.Table:
     """The different names in a part, and how often each occurs in training texts."""
-    names, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+    kinds = [([np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]) for _ in range(2)]
     for texts, own in _pieces(table, "trained"):
         keys, at, words, first = _names(texts)
-        for found, starts in ((keys, at), (words, first)):
+        for i, found, starts in ((0, keys, at), (1, words, first)):
+            names, counts = kinds[i]
             # The lowest bit tells training texts apart; no name loses it, as the highest bit is free.
             both, n = np.unique(found << np.uint64(1) | np.repeat(own, np.diff(starts)).astype(np.uint64), return_counts=True)
             names.append(both >> np.uint64(1))
             counts.append(n.astype(np.uint64) * (both & np.uint64(1)))
-        if sum(map(len, names[1:])) > len(names[0]) + GROUP_KEYS:
-            names, counts = _summed(names, counts)
-    (found,), (n,) = _summed(names, counts)
+            if sum(map(len, names[1:])) > GROUP_KEYS:
+                kinds[i] = _summed(names, counts)
+    kinds = [_summed(*kind) for kind in kinds if sum(map(len, kind[0]))]
+    found, n = (np.concatenate([kind[i][0] for kind in kinds]) for i in range(2))
     part = pa.array(np.full(len(found), table["part"][0].as_py(), np.int32))
     return pa.table({"part": part, "name": found.astype(np.int64), "n": n.astype(np.int64)})
 

@@ -6,9 +6,10 @@
 * Unrelated texts share no shingle and lie at distance 1 from each other, where
   pivots chosen at random tell them nothing.  The first pivots are therefore found
   through shingles.  In one global order, rare shingles first, two sets within the
-  radius share one of their first ``n - ceil(t * n) + 1`` shingles.  The smallest
-  node with such a shingle is the pivot of all others that have it, and a node joins
-  the region of each of its pivots, so every link lies inside a region.
+  radius share ``k`` of their first ``n - ceil(t * n) + k`` shingles, for any ``k`` up to
+  their overlap.  The smallest node with such a shingle is the pivot of all others that have it, and a
+  node joins the region of each of its pivots, so every link lies inside a region.
+  ``k`` grows with ``n``, and a node that shares fewer than its smallest possible partner's ``k`` has no link.
 * A large region is split again: each node goes to its nearest pivot and,
   when it lies within twice the radius of the boundary (triangle inequality),
   to the neighbouring ones too.  The parts are joined in the same way until
@@ -39,6 +40,7 @@ THRESHOLD = (75, 100)  # two sets link at |A n B| / |A u B| >= 75 / 100
 SHINGLE_WORDS = 5
 COUNTERS = 1 << 22  # shingle counters, one byte each once summed up
 CHUNK = 1 << 16
+SHARED_PART = 16  # one in so many shingles is added to the first ones
 REGION_NODES = 4096
 LEAF_NODES = 256
 
@@ -89,11 +91,10 @@ def _nodes(docs: DataFrame) -> DataFrame:
 
 
 def _first_shingles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """(shingle, node, least): the shingles of each node of which a linked node must share one.
+    """(shingle, node, least): the shingles of each node of which a linked node must share some.
 
-    Apart from frequent ones at the end, shingles come in the order of their hashes, so a
-    linked node can be expected to share them in the same proportion as whole sets.  ``least``
-    is how many are shared at least but for a chance below 1e-12, that of equal names.
+    ``least`` is how many of them it shares with any linked node at least.  The other's set has at
+    least ``t * n`` shingles, and both sides have room for as many shared ones as a set of that size.
     """
     table = docs.sparkSession.sparkContext.broadcast(levels)  # COUNTERS bytes
     num, den = THRESHOLD
@@ -107,13 +108,12 @@ def _first_shingles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
                     continue
                 done.add(node)
                 level = table.value[(grams % np.uint64(COUNTERS)).astype(np.int64)]
-                keep = len(grams) - -(-num * len(grams) // den) + 1
+                overlap = -(-num * len(grams) // den)
+                keep = len(grams) - overlap + 1 + len(grams) // SHARED_PART
                 shingles.append(grams[np.argsort(level, kind="stable")[:keep]])
                 nodes.append(node)
                 sizes.append(keep)
-                rare = int((level == 0).sum())
-                share = (num / den * len(grams) - (len(grams) - rare)) / max(1, rare)
-                least.append(max(1, int(keep * (0.8 * share - (14 / keep) ** 0.5))) if rare >= keep else 1)
+                least.append(1 + overlap // SHARED_PART)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate(shingles).astype(np.int64)),
@@ -216,7 +216,7 @@ def _links(docs: DataFrame, nodes: DataFrame, regions: DataFrame) -> DataFrame:
         for batch in batches:
             sets = list(shingle_sets(batch.column(2), SHINGLE_WORDS))
             own = [len(x) > 0 and _set_id(x) == node for x, node in zip(sets, batch.column(0).to_pylist())]  # ids may repeat
-            packed = pa.array([zlib.compress(x.as_py().encode(), 1) for x in batch.column(2)], pa.binary())
+            packed = pa.array([zlib.compress((x.as_py() or "").encode(), 1) for x in batch.column(2)], pa.binary())
             found = pa.RecordBatch.from_arrays([*batch.columns[:2], packed], ["node", "regions", "packed"])
             yield found.filter(pa.array(own, pa.bool_()))
 
