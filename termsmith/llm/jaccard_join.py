@@ -40,7 +40,7 @@ THRESHOLD = (75, 100)  # two sets link at |A n B| / |A u B| >= 75 / 100
 SHINGLE_WORDS = 5
 COUNTERS = 1 << 22  # shingle counters, one byte each once summed up
 CHUNK = 1 << 16
-SHARED_PART = 16  # one in so many shingles is added to the first ones
+SHARED_PART = 8  # one in so many shingles is added to the first ones
 REGION_NODES = 4096
 LEAF_NODES = 256
 
