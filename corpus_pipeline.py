@@ -13,21 +13,35 @@ from pyspark.sql import functions as F
 from termsmith.llm.decontaminate import without_benchmarks
 from termsmith.llm.jaccard_join import near_duplicate_groups
 from termsmith.llm.mixing import mix_sources
-from termsmith.llm.quality import CUT, score_quality, train_quality_model
+from termsmith.llm.quality import train_quality_model, without_poor_texts
 from termsmith.llm.sharding import shard_documents
-from termsmith.session import scratch_path
+from termsmith.session import durable, scratch_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, fitted on ``labels``, does not reject."""
     model = train_quality_model(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_quality(docs, model).where(F.col("quality_score") >= CUT).drop("quality_score")
+    return without_poor_texts(docs, model)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group; rows without an id stay."""
-    copies = near_duplicate_groups(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group, those without an id last.
+
+    Rows are told apart by all their columns, so an id may repeat or be null; of rows that
+    repeat as a whole, one stays.
+    """
+    row = F.xxhash64(*(docs[c] for c in docs.columns))
+    named = docs.select(row.alias("row"), docs["doc_id"].alias("id"), docs["text"].alias("text"))
+    groups = near_duplicate_groups(named, "row").select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")).distinct()
+    rows = named.groupBy("row").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    placed = durable(groups.join(rows, "row").select("group", "copies", F.struct(F.col("id").isNull().alias("unnamed"), "id", "row").alias("document")))
+    first = placed.groupBy("group").agg(F.min("document").alias("first"))
+    others = placed.join(first, "group").where("document.row <> first.row").select("document.row")
+    repeated = placed.where("copies > 1").select("document.row")
+    gone = others.union(repeated).distinct()
+    again = repeated.join(others, "row", "left_anti")
+    once = docs.join(again, row == again["row"], "left_semi").distinct()
+    return docs.join(gone, row == gone["row"], "left_anti").union(once)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,10 +56,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """
     taken = mix_sources(docs)[1].where("taken > 0").groupBy("doc_id", "source").agg((F.sum("taken") / F.sum("size")).alias("uses"))
     name = F.when(docs["doc_id"].isNull(), F.xxhash64(docs["text"], F.lit("part"))).otherwise(F.xxhash64(docs["doc_id"], F.lit("part")))
-    copies = F.floor(F.col("uses") + F.pmod(name, F.lit(1 << 20)) / (1 << 20)).cast("int")
+    copies = F.floor(taken["uses"] + F.pmod(name, F.lit(1 << 20)) / (1 << 20)).cast("int")
     same = docs["doc_id"].eqNullSafe(taken["doc_id"]) & docs["source"].eqNullSafe(taken["source"])
-    used = docs.join(taken, same).select(*(docs[c] for c in docs.columns), copies.alias("copies")).where("copies > 0")
-    return used.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    document = F.struct(*(docs[c] for c in docs.columns)).alias("document")
+    used = docs.join(taken, same).select(document, copies.alias("copies")).where("copies > 0")
+    return used.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -135,7 +135,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with a column ``quality_score`` from 0 to 1; a null or empty text scores by the bias alone."""
+    """``docs`` with a column ``quality_score`` from 0 to 1, in place of any column of that name.
+
+    A null or empty text scores by the bias alone; rows that repeat score alike.
+    """
+    docs = docs.drop("quality_score")
     schema = docs.withColumn("quality_score", F.lit(0.0)).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,3 +148,14 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], schema.names)
 
     return docs.mapInArrow(score, schema)
+
+
+def without_poor_texts(docs: DataFrame, model: QualityModel, cut: float = CUT) -> DataFrame:
+    """``docs`` without the rows that score below ``cut``; all columns stay as they are, whatever their names."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = model.scores(text_features(batch.column(batch.schema.get_field_index("text"))))
+            yield batch.filter(pa.array(scores >= cut, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
