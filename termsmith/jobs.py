@@ -533,15 +533,16 @@ def publish_mapping_table(spark: SparkSession, data_dir: str, table_path: str |
 
 
 def upsert_published_mappings(
-    spark: SparkSession, data_dir: str, run_time: datetime | None = None, out_path: str | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, table_path: str | None = None
 ) -> DataFrame:
-    """The published table after merging today's mappings into it, written as a new table."""
+    """The published table after merging today's mappings into it in place.
+
+    A table that does not exist yet starts from the last publication.
+    """
     b = _build(spark, data_dir)
     when = run_time or datetime.now(timezone.utc).replace(microsecond=0)
-    merged = tables.upsert(b.tables.published_mappings, b.mappings, F.lit(when))
-    path = out_path or scratch_path(spark, "published")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = table_path or scratch_path(spark, "published")
+    return tables.upsert_table(b.mappings, [s.name for s in b.specs], F.lit(when), path, b.tables.published_mappings)
 
 
 def _stream_paths(spark: SparkSession, name: str, root: str | None) -> incremental.StreamPaths:

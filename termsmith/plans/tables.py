@@ -1,13 +1,13 @@
 """Keeping a published mapping table in step with today's build.
 
-* ``publish_partitions`` replaces, in a Parquet table partitioned by
-  mapping_set, exactly the partitions of the sets built today (dynamic
-  partition overwrite); other sets keep their rows.
+* ``publish_partitions`` replaces, in a table partitioned by mapping_set, exactly
+  the partitions of the sets built today; other sets keep their rows.
 * ``upsert`` merges today's mappings into a published table: new keys are
   inserted, keys on both sides get their authors unioned and the earlier date,
-  keys only in the table stay.
+  keys only in the table stay.  ``upsert_table`` does so in place.
 * ``diff`` lists added, removed and changed keys.
 
+Both write versioned tables, whose readers see a publication whole or not at all.
 Keys compare null-safely (a custom set's category or object label is null).
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from termsmith.config import MAPPING_COLUMNS, MAPPING_KEY
 from termsmith.operators.merge import split_authors
+from termsmith.sources.versioned import VersionedTable
 
 FILES_PER_SET = 16
 
@@ -28,25 +29,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Rows by mapping set, each over several tasks and files, so that no task writes a large set alone."""
+    return rows.repartition("mapping_set", F.pmod(F.xxhash64("subject_label"), F.lit(FILES_PER_SET)))
+
+
 def publish_partitions(
     today: DataFrame, built_sets: list[str], table_path: str, initial: DataFrame | None = None
 ) -> DataFrame:
     """Replace the partitions of ``built_sets`` in the table at ``table_path``; return the table.
 
     A table that does not exist yet starts from ``initial`` (the last
-    publication).  Each partition is staged and swapped in at job commit, so a
-    set is replaced as a whole.
+    publication).  All sets change at once.
     """
-    spark = today.sparkSession
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if not path_exists(spark, table_path) and initial is not None:
-        initial.select(MAPPING_COLUMNS).write.partitionBy("mapping_set").parquet(table_path)
     rows = today.where(F.col("mapping_set").isin(built_sets)).select(MAPPING_COLUMNS)
-    part = F.pmod(F.xxhash64("subject_label"), F.lit(FILES_PER_SET))  # no task writes a large set alone
-    rows.repartition("mapping_set", part).write.options(**writer_opts).mode("overwrite").partitionBy("mapping_set").parquet(
-        table_path
-    )
-    return spark.read.parquet(table_path).select(MAPPING_COLUMNS)
+    table = VersionedTable(today.sparkSession, table_path, rows.schema)
+    if initial is not None and not table.current().number:
+        rows = rows.unionByName(initial.where(~F.col("mapping_set").isin(built_sets)).select(MAPPING_COLUMNS))
+    table.replace_partitions(_spread(rows), "mapping_set", built_sets)
+    return table.read()
+
+
+def upsert_table(today: DataFrame, sets: list[str], run_time: Column, table_path: str, initial: DataFrame) -> DataFrame:
+    """Merge today's mappings, all of them in ``sets``, into the table at ``table_path``; return the table.
+
+    A table that does not exist yet starts from ``initial``.  Sets that are not built
+    any more are neither read nor written.
+    """
+    table = VersionedTable(today.sparkSession, table_path, initial.select(*MAPPING_COLUMNS, "published_at").schema)
+    old = table.read().where(F.col("mapping_set").isin(sets)) if table.current().number else initial
+    table.replace_partitions(_spread(upsert(old, today, run_time)), "mapping_set", sets)
+    return table.read()
 
 
 def _key_join(old: DataFrame, new: DataFrame, how: str) -> DataFrame:

@@ -1,7 +1,14 @@
 """Streaming jobs over curations and downloaded file lines.
 
 Every stream has a checkpoint location, so a stopped query restarts at the
-first unfinished micro-batch.  Two patterns are used:
+first unfinished micro-batch.  Three patterns are used:
+
+* The merged mappings are a versioned table of partial results (author sets, minimum
+  dates).  Each micro-batch adds one folder, and every ``MERGED_BATCHES`` batches all
+  folders are merged into one with a row per mapping, so reads never go through all
+  history.  A version names its last batch; a batch replayed after a restart is skipped
+  if it is in, and else was never visible.  The table belongs to its checkpoint: to start
+  anew, take new folders for both.
 
 * ``foreachBatch`` with writes keyed by the batch id: each micro-batch runs
   the same batch plan as the full build and writes its partial result to the
@@ -21,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from termsmith.config import MAPPING_COLUMNS, PARSED_COLUMNS
 from termsmith.functions.text import clean_cell
@@ -31,8 +39,13 @@ from termsmith.plans.build import MappingBuild
 from termsmith.plans.raw_build import RawInputs
 from termsmith.plans.tables import path_exists
 from termsmith.sources.tables import Tables
+from termsmith.sources.versioned import VersionedTable
 
 STANDARD_KEY = ["mapping_set", "subject_label", "subject_category", "object_id"]
+MERGED_BATCHES = 16  # micro-batches that may wait to be merged
+PARTIAL_SCHEMA = StructType(
+    [*(StructField(c, StringType()) for c in STANDARD_KEY), StructField("authors", ArrayType(StringType())), StructField("first_date", StringType())]
+)
 
 
 @dataclass
@@ -87,30 +100,40 @@ def partial_mappings(batch: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def merged_partials(partials: DataFrame) -> DataFrame:
+    """Partial results merged into one row per mapping, authors in code-point order."""
+    names = partials.select(*STANDARD_KEY, F.explode_outer("authors").alias("author"), "first_date")
+    return names.groupBy(*STANDARD_KEY).agg(
+        F.array_sort(F.collect_set("author")).alias("authors"), F.min("first_date").alias("first_date")
+    )
+
+
 def start_incremental_build(
-    spark: SparkSession, data_dir: str, paths: StreamPaths, max_files: int | None = None
+    spark: SparkSession, data_dir: str, paths: StreamPaths, max_files: int | None = None, merged_batches: int = MERGED_BATCHES
 ) -> StreamingQuery:
     tables = Tables(spark, data_dir)
     stream = _read_stream(spark, tables, "curations", max_files)
+    table = VersionedTable(spark, paths.log, PARTIAL_SCHEMA)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        _write_partition(partial_mappings(batch, tables), paths.log, batch_id)
+        old = table.current()
+        if batch_id <= old.batch:
+            return
+        folders = old.folders + table.write(partial_mappings(batch, tables))
+        if len(folders) > merged_batches:
+            folders = table.write(merged_partials(table.read(folders)))
+        table.switch(old, folders, batch_id)
 
     return stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(each).start()
 
 
 def merged_from_log(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
-    """The merged mapping table: logged partial mappings re-merged, plus the custom sets."""
-    deltas = _read_log(
-        spark,
-        log,
-        "mapping_set string, subject_label string, subject_category string, object_id string, "
-        "authors array<string>, first_date string",
-    )
-    names = deltas.select(*STANDARD_KEY, F.explode_outer("authors").alias("author"), "first_date")
-    standard = names.groupBy(*STANDARD_KEY).agg(
-        F.array_join(F.array_sort(F.collect_set("author")), ";").alias("author_label"),
-        F.coalesce(F.min("first_date"), F.lit("")).alias("mapping_date"),
+    """The merged mapping table: the stored partial mappings merged, plus the custom sets."""
+    merged = merged_partials(VersionedTable(spark, log, PARTIAL_SCHEMA).read())
+    standard = merged.select(
+        *STANDARD_KEY,
+        F.array_join("authors", ";").alias("author_label"),
+        F.coalesce("first_date", F.lit("")).alias("mapping_date"),
     )
     standard = merge.with_constants(standard.withColumn("object_label", F.lit(None).cast("string")))
     custom = MappingBuild(Tables(spark, data_dir)).custom_mappings

@@ -36,15 +36,22 @@ def _release(folder, staged, parts):
 def test_incremental_build_survives_a_restart(spark, sf0001, arriving, tmp_path):
     folder, staged = arriving
     paths = incremental.StreamPaths(str(tmp_path / "ckpt"), str(tmp_path / "log"))
-    _release(folder, staged, [0, 1])
-    q = incremental.start_incremental_build(spark, folder, paths, max_files=1)
-    q.processAllAvailable()
-    q.stop()
-    _release(folder, staged, [2, 3])
-    for _ in range(2):
-        q = incremental.start_incremental_build(spark, folder, paths, max_files=1)
+
+    def run() -> None:
+        q = incremental.start_incremental_build(spark, folder, paths, max_files=1, merged_batches=2)
         q.processAllAvailable()
         q.stop()
+
+    _release(folder, staged, [0, 1])
+    run()
+    last = max((tmp_path / "ckpt" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    last.unlink()  # as if the stream had stopped after a batch was stored, but before it was marked as done
+    _release(folder, staged, [2, 3])
+    run()
+    run()
+    table = incremental.VersionedTable(spark, paths.log, incremental.PARTIAL_SCHEMA).current()
+    assert table.number == table.batch + 1 >= 4 and len(table.folders) <= 2
     merged = incremental.merged_from_log(spark, folder, paths.log)
     assert_same_rows(merged, jobs.convert_mappings(spark, sf0001))
 

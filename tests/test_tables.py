@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from termsmith.plans import tables
+from termsmith.sources.versioned import VersionedTable
 
 COLS = (
     "mapping_set string, subject_label string, subject_category string, predicate_id string, object_id string, "
@@ -66,3 +69,30 @@ def test_publish_replaces_only_built_partitions(spark, tmp_path):
     assert got == {("s", "a"), ("s", "c"), ("s", "d"), ("g", "t")}
     again = tables.publish_partitions(_new(spark), ["s"], path).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, first))
+
+
+def test_upsert_in_place_changes_nothing_the_second_time(spark, tmp_path):
+    path, old = str(tmp_path / "table"), _old(spark)
+    retired = old.limit(1).withColumn("mapping_set", F.lit("retired: é/100%"))
+    initial = old.union(retired)
+    once = tables.upsert_table(_new(spark), ["s", "g"], F.lit(RUN), path, initial).collect()
+    expected = tables.upsert(initial, _new(spark), F.lit(RUN)).collect()
+    assert sorted(map(str, once)) == sorted(map(str, expected))
+    twice = tables.upsert_table(_new(spark), ["s", "g"], F.lit(datetime(2027, 1, 1)), path, initial).collect()
+    assert sorted(map(str, twice)) == sorted(map(str, once))
+
+
+def test_readers_see_whole_versions_only(spark, tmp_path):
+    rows = spark.createDataFrame([("a/b=c", 1), ("7", 2)], "name string, n int")
+    table = VersionedTable(spark, str(tmp_path / "table"), rows.schema)
+    assert table.read().count() == 0
+    table.replace_partitions(rows, "name", [])
+    before, started = table.current(), table.read()
+    waiting = table.write(rows.withColumn("n", F.lit(9)), "name")  # as if a writer stopped here
+    assert sorted(map(tuple, table.read().collect())) == [("7", 2), ("a/b=c", 1)]
+    table.replace_partitions(rows.where("n = 1").withColumn("n", F.lit(5)), "name", ["a/b=c", "7"])
+    assert table.read().collect() == [("a/b=c", 5)]
+    assert sorted(map(tuple, started.collect())) == [("7", 2), ("a/b=c", 1)]
+    with pytest.raises(Py4JJavaError, match="AlreadyExists"):  # a second writer that began from the same version
+        table.switch(before, waiting)
+    assert table.read().collect() == [("a/b=c", 5)]
