@@ -331,7 +331,7 @@ def _release_all(b: MappingBuild, base, root, registry_fields, counts, file_pres
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of a full build per configured source: status, parsed rows, mappings, files."""
     b = _build(spark, data_dir)
-    rel = release.build_release(b, None)
+    rel = release.file_release(b)
     return release.run_status(b, rel, release.input_counts(b)).drop("source_pos")
 
 
@@ -344,14 +344,14 @@ def publish_registry_manifest(spark: SparkSession, data_dir: str, base: str = DE
 def curie_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each output file's prefix map: prefixes its rows use, with their URI expansion."""
     b = _build(spark, data_dir)
-    rel = release.build_release(b, None)
+    rel = release.file_release(b)
     return publish.curie_maps(rel.rows, b.observed_expansions, b.tables.prefixes)
 
 
 def render_set_headers(spark: SparkSession, data_dir: str, base: str = DEFAULT_SET_BASE) -> DataFrame:
     """The commented YAML metadata lines at the top of every mapping set file."""
     b = _build(spark, data_dir)
-    rel = release.build_release(b, None)
+    rel = release.file_release(b)
     return release.header_lines(b, rel.rows, rel.layouts, base).select(
         "file", F.col("line_no").cast("int").alias("line_no"), "line"
     )
@@ -367,7 +367,7 @@ def render_tsv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_object_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's distinct object ids expanded back to URIs with the file's own prefix map."""
     b = _build(spark, data_dir)
-    rel = release.build_release(b, None)
+    rel = release.file_release(b)
     cmap = publish.curie_maps(rel.rows, b.observed_expansions, b.tables.prefixes).where(F.col("expansion").isNotNull())
     ids = rel.rows.select("file", "object_id").distinct().withColumn("prefix", reports.curie_prefix_of(F.col("object_id")))
     j = ids.join(cmap.select("file", "prefix", "expansion"), ["file", "prefix"], "left")
@@ -385,7 +385,7 @@ def shard_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = spark.createDataFrame([(s.name, s.shard_count) for s in split], "mapping_set string, n int").select(
         "mapping_set", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("shard")
     )
-    rel = release.build_release(b, None, sources=[s.name for s in split])
+    rel = release.file_release(b, sources=[s.name for s in split])
     shard_no = F.regexp_extract("file", r"-([0-9]+)\.sssom\.tsv$", 1).cast("int")
     per = rel.rows.groupBy("mapping_set", "file").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("shard", shard_no)
     totals = per.groupBy("mapping_set").agg(F.sum("n_rows").alias("_total"))
@@ -403,7 +403,7 @@ def shard_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_output_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set files already in the output folder that today's build does not rewrite, with the reason."""
     b = _build(spark, data_dir)
-    rel = release.build_release(b, None)
+    rel = release.file_release(b)
     written = rel.rows.select("mapping_set", "file").distinct()
     return publish.stale_files(b.tables.output_listing.select("path"), written, b.specs)
 
@@ -525,7 +525,7 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str, out_path: str |
 def publish_mapping_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """The set-partitioned mapping table after replacing only the sets built today."""
     b = _build(spark, data_dir)
-    rel = release.build_release(b, None)
+    rel = release.file_release(b)
     status = release.run_status(b, rel, release.input_counts(b))
     built = [r["source"] for r in status.where(F.col("status") == "built").select("source").collect()]
     path = table_path or scratch_path(spark, "mapping_table")
