@@ -2,33 +2,51 @@
 
 Labels are reduced to their case-folded words (runs of letters and digits),
 so case, spacing, punctuation and decoded entities do not matter.  Training
-records, per word sequence, which labels carry which curated terms.  A new
+records, per word sequence, the best supported of its curated terms.  A new
 label is matched through its whole word sequence and every leading and
 trailing run of its words, so qualifiers added before or after a known label
 ('... (early onset)', 'age at onset of ...') still find it; the longest match
-wins and its share of the label's words is the score.  Everything is a join
-between the label's word runs and the trained dictionary.
+wins and its share of the label's words is the score.
+
+Everything is a join between the label's word runs and the trained dictionary.  Runs
+are joined by a 128-bit digest, so a label of n words costs 2n small rows and not 2n
+copies of itself.
 """
 
 from __future__ import annotations
 
 import re
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from termsmith.functions.hashing import text_bucket
+from termsmith.session import durable
 
 _WORD = re.compile(r"[^\W_]+")
 
 
-@pandas_udf(ArrayType(StringType()))
-def fold_words(values: pd.Series) -> pd.Series:
-    """Case-folded runs of Unicode letters and digits."""
-    return values.map(lambda v: [] if v is None else _WORD.findall(v.casefold()))
+def _digests(words: list[str], side: bytes) -> list[bytes]:
+    """A digest of the first word, of the first two, and so on."""
+    run, found = blake2b(digest_size=16, person=side), []
+    for word in words:
+        run.update(word.encode() + b" ")
+        found.append(run.digest())
+    return found
+
+
+_RUNS_TYPE = StructType().add("leading", ArrayType(BinaryType())).add("trailing", ArrayType(BinaryType()))
+
+
+@pandas_udf(_RUNS_TYPE)
+def word_runs(values: pd.Series) -> pd.DataFrame:
+    """Digests of each text's leading and of its trailing runs of case-folded words, shortest first."""
+    words = [_WORD.findall(v.casefold()) for v in values.fillna("")]
+    return pd.DataFrame({"leading": [_digests(w, b"leading") for w in words], "trailing": [_digests(w[::-1], b"trailing") for w in words]})
 
 
 def split_train_test(mappings: DataFrame, n: int = 10, test_bucket: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -37,17 +55,16 @@ def split_train_test(mappings: DataFrame, n: int = 10, test_bucket: int = 0) ->
     return mappings.where(bucket != test_bucket), mappings.where(bucket == test_bucket)
 
 
-def _words(labels: DataFrame) -> DataFrame:
-    distinct = labels.select("subject_label").distinct()
-    return distinct.withColumn("words", fold_words("subject_label"))
+def train(counts: DataFrame) -> DataFrame:
+    """(key, object_id, support): the term with most mappings for each word sequence of ``counts(subject_label, object_id, n)``.
 
-
-def train(train_rows: DataFrame) -> DataFrame:
-    """(key, subject_label, object_id, n): mappings per training label and term, by word sequence."""
-    words = _words(train_rows)
-    counted = train_rows.groupBy("subject_label", "object_id").agg(F.count(F.lit(1)).alias("n"))
-    keyed = counted.join(words, "subject_label").where(F.size("words") > 0)
-    return keyed.select(F.array_join("words", " ").alias("key"), "subject_label", "object_id", "n")
+    A sequence has two keys, as it may match leading or trailing words.  Of equally supported terms the smallest is taken.
+    """
+    runs = counts.select("subject_label").distinct().withColumn("runs", word_runs("subject_label"))
+    keys = runs.where(F.size("runs.leading") > 0).select("subject_label", F.array(F.element_at("runs.leading", -1), F.element_at("runs.trailing", -1)).alias("keys"))
+    support = counts.join(keys, "subject_label").groupBy("keys", "object_id").agg(F.sum("n").alias("support"))
+    best = support.groupBy("keys").agg(F.min(F.struct((-F.col("support")).alias("against"), "object_id")).alias("best"))
+    return best.select(F.explode("keys").alias("key"), "best.object_id", (-F.col("best.against")).alias("support"))
 
 
 def suggest(labels: DataFrame, model: DataFrame, fallback_object: str | None) -> DataFrame:
@@ -56,40 +73,24 @@ def suggest(labels: DataFrame, model: DataFrame, fallback_object: str | None) ->
     A term's support for a word run is the number of training mappings with
     that run that carry it; a label that is already curated gets its own term.
     """
-    words = _words(labels)
-    n = F.size("words")
-    spans = words.where(n > 0).select(
-        "subject_label",
-        n.alias("w"),
-        F.explode(
-            F.concat(
-                F.transform(F.sequence(F.lit(1), n), lambda i: F.slice("words", 1, i)),
-                F.transform(F.sequence(F.lit(2), F.greatest(n, F.lit(2))), lambda i: F.slice("words", i, n)),
-            )
-        ).alias("span"),
-    ).where(F.size("span") > 0)
-    spans = spans.select(
-        "subject_label", F.array_join("span", " ").alias("key"), (F.size("span") / F.col("w")).alias("coverage")
-    ).distinct()
-    support = model.groupBy("key", "object_id").agg(F.sum("n").alias("n_labels"))
-    hits = spans.join(support, "key").select("subject_label", "coverage", "object_id", F.col("n_labels").alias("support"))
-    best = hits.groupBy("subject_label").agg(
-        F.min(F.struct((-F.col("coverage")).alias("c"), (-F.col("support")).alias("s"), "object_id")).alias("b")
-    )
-    matched = best.select(
-        "subject_label", F.col("b.object_id").alias("predicted_object_id"), (-F.col("b.c")).alias("score")
+    distinct = labels.select("subject_label").distinct().withColumn("runs", word_runs("subject_label"))
+    known = durable(distinct.withColumn("label", F.monotonically_increasing_id()))
+    sides = (known.select("label", F.size(side).alias("w"), F.posexplode(side).alias("at", "key")) for side in ("runs.leading", "runs.trailing"))
+    leading, trailing = sides
+    hits = leading.unionByName(trailing).join(model, "key")
+    best = hits.groupBy("label").agg(
+        F.min(F.struct((-(F.col("at") + 1) / F.col("w")).alias("c"), (-F.col("support")).alias("s"), "object_id")).alias("b")
     )
-    everyone = words.select("subject_label").join(matched, "subject_label", "left")
-    return everyone.select(
+    return known.join(best, "label", "left").select(
         "subject_label",
-        F.coalesce("predicted_object_id", F.lit(fallback_object)).alias("predicted_object_id"),
-        F.coalesce("score", F.lit(0.0)).cast("double").alias("score"),
+        F.coalesce("b.object_id", F.lit(fallback_object)).alias("predicted_object_id"),
+        F.coalesce(-F.col("b.c"), F.lit(0.0)).cast("double").alias("score"),
     )
 
 
 def suggest_for_held_out(mappings: DataFrame, n: int = 10, test_bucket: int = 0) -> DataFrame:
-    train_rows, test_rows = split_train_test(mappings, n, test_bucket)
-    model = train(train_rows)
-    top = train_rows.groupBy("object_id").count().orderBy(F.col("count").desc(), F.col("object_id")).limit(1).collect()
+    counts = durable(mappings.groupBy("subject_label", "object_id").agg(F.count("*").alias("n")))
+    train_rows, test_rows = split_train_test(counts, n, test_bucket)
+    top = train_rows.groupBy("object_id").agg(F.sum("n").alias("n")).orderBy(F.col("n").desc(), "object_id").limit(1).collect()
     fallback = top[0]["object_id"] if top else None
-    return suggest(test_rows, model, fallback)
+    return suggest(test_rows, train(train_rows), fallback)
