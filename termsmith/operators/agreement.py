@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsmith.operators.merge import split_authors
@@ -55,12 +55,11 @@ def curator_agreement(mappings: DataFrame) -> DataFrame:
     thousands of curators is spread over many tasks.
     """
     credited = mappings.select("subject_label", "mapping_set", "object_id", F.explode(split_authors(F.col("author_label"))).alias("author"))
-    terms = credited.groupBy("subject_label", "author", "mapping_set").agg(F.array_sort(F.collect_set("object_id")).alias("ids"))
-    label = terms.groupBy("subject_label").agg(F.array_sort(F.collect_list(F.struct("author", "mapping_set", "ids"))).alias("members"))
     # What the terms are does not matter, only which are the same: they are numbered within the label.
-    known = F.array_distinct(F.flatten(F.col("members.ids")))
-    alike = F.transform("members", lambda m: F.struct(m["author"].alias("author"), m["mapping_set"].alias("mapping_set"), F.transform(m["ids"], lambda i: F.array_position(F.col("known"), i)).alias("ids")))
-    patterns = label.withColumn("known", known).groupBy(alike.alias("members")).agg(F.count("*").alias("n")).where(F.size("members") > 1)
+    numbered = credited.withColumn("id", F.dense_rank().over(Window.partitionBy("subject_label").orderBy("object_id")))
+    terms = numbered.groupBy("subject_label", "author", "mapping_set").agg(F.array_sort(F.collect_set("id")).alias("ids"))
+    label = terms.groupBy("subject_label").agg(F.array_sort(F.collect_list(F.struct("author", "mapping_set", "ids"))).alias("members"))
+    patterns = label.where(F.size("members") > 1).groupBy("members").agg(F.count("*").alias("n"))
 
     blocks = F.transform(
         F.sequence(F.lit(0), F.floor((F.size("members") - 1) / PAIR_BLOCK).cast("int")),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import itertools
 import re
+import time
 import unicodedata
 from dataclasses import replace
 
@@ -117,6 +118,13 @@ def test_a_label_with_many_curators(spark):
     assert {(r[0], r[1]): list(r)[2:] for r in curator_agreement(mappings).collect()} == plain_agreement(mappings.collect())
 
 
+def test_a_label_with_very_many_terms(spark):
+    began = time.monotonic()
+    mappings = spark.range(200_000).selectExpr("'normal' AS subject_label", "'x' AS mapping_set", "concat('T:', id) AS object_id", "if(id = 7, 'a;b', if(id % 2 = 0, 'a', 'b')) AS author_label")
+    assert [tuple(r) for r in curator_agreement(mappings).collect()] == [("a", "b", 1, 0, 0, 0)]
+    assert time.monotonic() - began < 60  # in proportion to the terms, not to their square
+
+
 def plain_gaps(rows: list[tuple[str, str]], share: float) -> set[tuple]:
     prefixes = {tag: [tag[: i + 1] for i, c in enumerate(tag[:-1]) if c in "/#_" and i + 1 > (tag.find("://") + 3 if "://" in tag else 0)] for _, tag in rows}
     taken, found = {}, set()
