@@ -82,7 +82,8 @@ def _deletions(labels: DataFrame) -> DataFrame:
 
 def one_edit_pairs(mappings: DataFrame) -> DataFrame:
     """(mapping_set, label_a, label_b, same_object) for labels one edit apart in a set."""
-    labels = _labels(mappings)
+    objects = durable(mappings.groupBy("mapping_set", "subject_label").agg(F.collect_set("object_id").alias("objs")))
+    labels = _labels(objects)
     dels = _deletions(labels)
     a, b = dels.alias("a"), dels.alias("b")
     substitutions = a.join(
@@ -107,7 +108,6 @@ def one_edit_pairs(mappings: DataFrame) -> DataFrame:
         .select("mapping_set", F.least("x", "y").alias("label_a"), F.greatest("x", "y").alias("label_b"))
         .distinct()
     )
-    objects = mappings.groupBy("mapping_set", "subject_label").agg(F.collect_set("object_id").alias("objs"))
     oa = objects.select("mapping_set", F.col("subject_label").alias("label_a"), F.col("objs").alias("objs_a"))
     ob = objects.select("mapping_set", F.col("subject_label").alias("label_b"), F.col("objs").alias("objs_b"))
     return (
