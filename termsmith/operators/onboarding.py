@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termsmith.functions.dates import parse_date
 from termsmith.functions.text import clean_cell
+from termsmith.session import durable
 
 DATE_ORDERS = [("%d", "%m", year) for year in ("%Y", "%y")] + [("%m", "%d", year) for year in ("%Y", "%y")] + [(year, "%m", "%d") for year in ("%Y", "%y")]
 DATE_SEPARATORS = r"[-/.]"
@@ -29,13 +30,13 @@ def registry_gaps(unresolved: DataFrame, share: float = 0.01) -> DataFrame:
     qualify when ``share`` of the rows have it at all; there are few of these, at most 1 / ``share`` for each depth.
     The rows are summed by the longest of them that they have, and the choice is made on these sums.
     """
-    tags = unresolved.groupBy("semantic_tag", "source").agg(F.count("*").alias("n")).withColumn("prefixes", _prefixes(F.col("semantic_tag")))
-    total = unresolved.count()
+    tags = durable(unresolved.groupBy("semantic_tag", "source").agg(F.count("*").alias("n")).withColumn("prefixes", _prefixes(F.col("semantic_tag"))))
+    total = tags.agg(F.sum("n")).first()[0] or 0
     least = -(-Fraction(str(share)) * total // 1)
-    frequent = tags.select("n", F.explode("prefixes").alias("prefix")).groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= int(max(least, 1)))
+    frequent = durable(tags.select("n", F.explode("prefixes").alias("prefix")).groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= int(max(least, 1))))
     chosen = F.broadcast(frequent.select("prefix"))
     named = tags.select("semantic_tag", "source", "n", F.explode("prefixes").alias("prefix")).join(chosen, "prefix")
-    longest = named.groupBy("semantic_tag", "source", "n").agg(F.max_by("prefix", F.length("prefix")).alias("longest"))
+    longest = durable(named.groupBy("semantic_tag", "source", "n").agg(F.max_by("prefix", F.length("prefix")).alias("longest")))
     sums = {r.longest: r.n for r in longest.groupBy("longest").agg(F.sum("n").alias("n")).collect()}
 
     reported: dict[str, tuple[int, int]] = {}

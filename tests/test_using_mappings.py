@@ -18,6 +18,7 @@ from termsmith import jobs
 from termsmith.operators.agreement import curator_agreement
 from termsmith.operators.annotate import annotate_texts, longest_entries
 from termsmith.operators.onboarding import DATE_ORDERS, date_format_candidates, registry_gaps
+from termsmith.operators.similarity import one_edit_pairs
 from termsmith.plans.build import MappingBuild
 from termsmith.plans.release import input_counts
 from termsmith.sources.tables import Tables
@@ -125,6 +126,27 @@ def test_a_label_with_very_many_terms(spark):
     assert time.monotonic() - began < 60  # in proportion to the terms, not to their square
 
 
+def counted(spark, column):
+    """The column, and a counter of the rows for which it was worked out."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(value):
+        seen.add(1)
+        return value
+
+    return F.udf(look, "string")(column), seen
+
+
+def test_input_is_worked_out_once(spark):
+    rows = spark.createDataFrame([("x", f"http://a.example/{i}", f"label {i}") for i in range(50)], "mapping_set string, tag string, label string")
+    tag, seen = counted(spark, "tag")
+    assert [r.n_rows for r in registry_gaps(rows.select(tag.alias("semantic_tag"), F.col("mapping_set").alias("source"))).collect()] == [50]
+    assert seen.value == 50
+    label, seen = counted(spark, "label")
+    assert one_edit_pairs(rows.select("mapping_set", label.alias("subject_label"), F.col("tag").alias("object_id"))).count() > 0
+    assert seen.value == 50
+
+
 def plain_gaps(rows: list[tuple[str, str]], share: float) -> set[tuple]:
     prefixes = {tag: [tag[: i + 1] for i, c in enumerate(tag[:-1]) if c in "/#_" and i + 1 > (tag.find("://") + 3 if "://" in tag else 0)] for _, tag in rows}
     taken, found = {}, set()
