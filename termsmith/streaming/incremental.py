@@ -150,7 +150,7 @@ def start_unresolved_counts(spark: SparkSession, data_dir: str, paths: StreamPat
 
     def each(batch: DataFrame, batch_id: int) -> None:
         b = MappingBuild(tables, curations=batch)
-        lost = resolve.unresolved_rows(b.configured_annotations.select("source", "semantic_tag"), b.uri_dictionary)
+        lost = resolve.unresolved_rows(b.configured_annotations.select("source", "semantic_tag"), tables.prefixes)
         _write_partition(lost.groupBy("source", "semantic_tag").agg(F.count(F.lit(1)).alias("n")), paths.log, batch_id)
 
     return stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(each).start()

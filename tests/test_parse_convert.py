@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from helpers import assert_same_rows
 from termsmith import jobs
+from termsmith.plans.build import MappingBuild
+from termsmith.sources.tables import Tables
 
 
 def _pandas(spark, folder, name):
@@ -53,3 +56,18 @@ def test_resolve_uris_matches_rules(spark, folder):
             assert r.object_id is None and r.curie_prefix is None and r.uri_prefix is None
         else:
             assert (r.object_id, r.curie_prefix, r.uri_prefix) == x
+
+
+def test_rows_of_one_uri_are_resolved_by_many_tasks(spark, sf0001):
+    tables = Tables(spark, sf0001)
+    uri = F.lit(tables.prefixes.first().uri_prefix + "1")
+    # Made up for the test: every row carries the same URI.
+    rows = tables.curations.withColumn("SEMANTIC_TAG", uri).withColumn("PROPERTY_VALUE", F.lit("label")).repartition(8)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        resolved = MappingBuild(tables, curations=rows).resolved_annotations
+        tasks = resolved.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(tasks) >= 8
